@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Landing file names carry their arrival stamp: sensor_ping_<yyyyMMdd>_<HHmmss>_<micros>.json
-LANDING_NAME_PATTERN = r"^sensor_ping_(\d{8})_(\d{6})_(\d{6})\.json$"
+LANDING_NAME_PATTERN = r"^sensor_ping_(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})_(\d{6})\.json$"
 
 
 def _col(c: str | Column) -> Column:
@@ -48,12 +48,5 @@ def days_since_epoch(d: str | Column) -> Column:
 def arrival_time_from_name(name: str | Column) -> Column:
     """Arrival time stamped in a landing file name, to the microsecond, else NULL."""
     n = _col(name)
-    digits = F.concat(
-        F.regexp_extract(n, LANDING_NAME_PATTERN, 1),
-        F.regexp_extract(n, LANDING_NAME_PATTERN, 2),
-        F.regexp_extract(n, LANDING_NAME_PATTERN, 3),
-    )
-    return F.when(
-        n.rlike(LANDING_NAME_PATTERN),
-        F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmssSSSSSS")),
-    )
+    iso = F.regexp_replace(n, LANDING_NAME_PATTERN, "$1-$2-$3 $4:$5:$6.$7")
+    return F.when(n.rlike(LANDING_NAME_PATTERN), iso.try_cast("timestamp"))
