@@ -39,3 +39,10 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, d = _fs_path(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created itself (staging output); never user data."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
