@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.cleaning import nan_to_null, trimmed_or_null
-from sensorlake.operators.standardize import RAW_TIME, standardize_readings
+from sensorlake.operators.standardize import RAW_TIME, standardize_bronze, standardize_readings
 from sensorlake.schemas import (
     BOUNDS,
     CANONICAL_COLUMNS,
@@ -66,6 +66,12 @@ def validated(bronze: DataFrame | None, field: DataFrame | None) -> DataFrame:
     return with_failed_checks(prepare(std)).drop(RAW_TIME)
 
 
+def validated_bronze_with_file(bronze: DataFrame) -> DataFrame:
+    """Prepared canonical bronze rows with ``source_file`` and ``failed_checks``."""
+    std = standardize_bronze(bronze, keep_raw_time=True, carry=["source_file"])
+    return with_failed_checks(prepare(std)).drop(RAW_TIME)
+
+
 def is_rejected() -> Column:
     return F.size(CHECKS) > 0
 

@@ -19,7 +19,7 @@ RAW_TIME = "raw_time"
 
 
 def _canonical(df: DataFrame, time_col: str, measure_map: dict[str, str], location: bool,
-               source: str, keep_raw_time: bool) -> DataFrame:
+               source: str, keep_raw_time: bool, carry: list[str] = ()) -> DataFrame:
     cols = [F.col("sensor_id").cast("string").alias("sensor_id"),
             parse_time(time_col).alias("event_time")]
     for m in CANONICAL_MEASURES:
@@ -29,13 +29,17 @@ def _canonical(df: DataFrame, time_col: str, measure_map: dict[str, str], locati
     cols.append(F.lit(source).alias("source"))
     if keep_raw_time:
         cols.append(F.col(time_col).cast("string").alias(RAW_TIME))
+    cols += [F.col(c) for c in carry]
     return df.select(*cols)
 
 
-def standardize_bronze(bronze: DataFrame, keep_raw_time: bool = False) -> DataFrame:
-    """Bronze readings in the canonical shape, tagged ``source = 'sensor_pings'``."""
+def standardize_bronze(bronze: DataFrame, keep_raw_time: bool = False, carry: list[str] = ()) -> DataFrame:
+    """Bronze readings in the canonical shape, tagged ``source = 'sensor_pings'``.
+
+    ``carry`` names bookkeeping columns (such as ``source_file``) kept at the end.
+    """
     return _canonical(bronze, "event_time", {m.lower(): m for m in MEASURES}, False,
-                      "sensor_pings", keep_raw_time)
+                      "sensor_pings", keep_raw_time, carry)
 
 
 def standardize_field(field: DataFrame, keep_raw_time: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from sensorlake.operators.trends import (
 )
 from sensorlake.operators.windows import sensor_window_agg, sliding_summary
 from sensorlake.plans.inputs import bronze, field_readings
-from sensorlake.schemas import CANONICAL_MEASURES
+from sensorlake.schemas import CANONICAL_COLUMNS, CANONICAL_MEASURES
 
 SOURCES = ["sensor_pings", "field_pings"]
 # Run date stamped on reading-table loads and the "as of" date of weekly trends.
@@ -166,3 +166,16 @@ def forward_fill_measures(spark: SparkSession, tables: str) -> DataFrame:
     return forward_fill(rows, measures, "sensor_id", ["event_time", *measures, "location"])
 
 
+
+
+def save_silver(clean: DataFrame, path: str) -> None:
+    """Store silver rows partitioned by UTC reading day, replacing the days written."""
+    from sensorlake.sources.stores import write_partitions
+
+    write_partitions(clean.withColumn("reading_day", F.to_date("event_time")), path, "reading_day")
+
+
+def clean_bronze_with_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean bronze rows with the landing file they came from; copies within a file collapsed."""
+    checked = S.validated_bronze_with_file(bronze(spark, tables))
+    return checked.where(~S.is_rejected()).select(*CANONICAL_COLUMNS, "source_file").distinct()
