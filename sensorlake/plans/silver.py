@@ -179,3 +179,120 @@ def clean_bronze_with_file(spark: SparkSession, tables: str) -> DataFrame:
     """Clean bronze rows with the landing file they came from; copies within a file collapsed."""
     checked = S.validated_bronze_with_file(bronze(spark, tables))
     return checked.where(~S.is_rejected()).select(*CANONICAL_COLUMNS, "source_file").distinct()
+
+
+# Reference SQL (DuckDB) of the silver jobs.
+from sensorlake.plans import sql_fragments as Q  # noqa: E402
+
+_BRONZE_MEASURES = "temperature, humidity, rainfall, ph, ec, solar_radiation, wind_speed, ndvi, evi"
+
+STANDARDIZE_BOTH_SHAPES_SQL = f"""WITH {Q.STANDARDIZED_CTE}
+SELECT {Q.CANONICAL_SQL}, source FROM std"""
+
+RAW_TO_SILVER_SQL = f"WITH {Q.CLEAN_CTE} SELECT {Q.CANONICAL_SQL} FROM clean"
+
+SILVER_REJECTS_SQL = f"""WITH {Q.CHECKED_CTE}
+SELECT {Q.CANONICAL_SQL}, source, failed_checks FROM checked WHERE len(failed_checks) > 0"""
+
+VALIDATION_ERROR_SUMMARY_SQL = f"""WITH {Q.CHECKED_CTE}
+SELECT source, c AS "check", count(*) AS failing_rows
+FROM (SELECT source, unnest(failed_checks) AS c FROM checked) GROUP BY source, c"""
+
+SILVER_ROW_ACCOUNTING_SQL = f"""WITH {Q.CHECKED_CTE},
+totals AS (SELECT source, count(*) AS input_rows, count_if(len(failed_checks) > 0) AS rejected_rows
+           FROM checked GROUP BY source),
+groups AS (SELECT source, count(*) AS clean_rows, sum(n) AS kept FROM (
+             SELECT source, count(*) AS n FROM checked WHERE len(failed_checks) = 0
+             GROUP BY source, {Q.CANONICAL_SQL}) GROUP BY source),
+src AS (SELECT * FROM (VALUES ('sensor_pings'), ('field_pings')) t(source))
+SELECT src.source, coalesce(input_rows, 0) AS input_rows, coalesce(clean_rows, 0) AS clean_rows,
+       coalesce(rejected_rows, 0) AS rejected_rows, coalesce(kept, 0) - coalesce(clean_rows, 0) AS removed_copies
+FROM src LEFT JOIN totals USING (source) LEFT JOIN groups USING (source)"""
+
+SILVER_TO_SENSOR_READINGS_SQL = f"WITH {Q.READINGS_CTE} SELECT * FROM incoming"
+
+DAILY_METRICS_SQL = f"""WITH {Q.CLEAN_CTE}
+SELECT {Q.METRICS_SELECT.format(date="CAST(event_time AS DATE)")}
+FROM clean WHERE location IS NOT NULL GROUP BY location, CAST(event_time AS DATE)"""
+
+DAILY_TRENDS_LAST_WEEK_SQL = f"""WITH m AS ({DAILY_METRICS_SQL})
+SELECT location, metric_date, avg_temperature, avg_soil_moisture FROM m
+WHERE metric_date >= DATE '2026-06-30' - INTERVAL 7 DAY ORDER BY location, metric_date"""
+
+_TREND = """count(*) AS days,
+  CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope_per_day,
+  CASE WHEN count(DISTINCT x) >= 2 THEN regr_intercept(y, x) END AS intercept,
+  CASE WHEN count(DISTINCT x) >= 2 THEN regr_r2(y, x) END AS r2"""
+
+LOCATION_HISTORICAL_TREND_SQL = f"""WITH m AS ({DAILY_METRICS_SQL}),
+p AS (SELECT location, CAST(metric_date - DATE '1970-01-01' AS DOUBLE) AS x, avg_temperature AS y
+      FROM m WHERE avg_temperature IS NOT NULL)
+SELECT location, {_TREND} FROM p GROUP BY location"""
+
+HISTORICAL_TREND_BY_SENSOR_SQL = f"""WITH {Q.CLEAN_CTE},
+d AS (SELECT sensor_id, CAST(event_time AS DATE) AS day, avg(temperature) AS y FROM clean
+      WHERE source = 'sensor_pings' AND temperature IS NOT NULL GROUP BY sensor_id, CAST(event_time AS DATE)),
+p AS (SELECT sensor_id, CAST(day - DATE '1970-01-01' AS DOUBLE) AS x, y FROM d)
+SELECT sensor_id, {_TREND} FROM p GROUP BY sensor_id"""
+
+MULTI_LOCATION_SENSORS_SQL = f"""WITH {Q.CLEAN_CTE}
+SELECT sensor_id, count(DISTINCT location) AS location_count, list_sort(list(DISTINCT location)) AS locations
+FROM clean WHERE location IS NOT NULL GROUP BY sensor_id HAVING count(DISTINCT location) >= 2"""
+
+ZSCORE_OUTLIERS_BY_LOCATION_SQL = f"""WITH {Q.CLEAN_CTE},
+v AS (SELECT * FROM clean WHERE location IS NOT NULL AND temperature IS NOT NULL),
+s AS (SELECT location, avg(temperature) AS mean_temperature, stddev_samp(temperature) AS stddev_temperature
+      FROM v GROUP BY location)
+SELECT v.sensor_id, v.event_time, v.location, v.temperature, s.mean_temperature, s.stddev_temperature
+FROM v JOIN s USING (location)
+WHERE s.stddev_temperature > 0 AND abs(v.temperature - s.mean_temperature) > 3 * s.stddev_temperature"""
+
+SENSOR_ACTIVITY_SUMMARY_SQL = f"""WITH {Q.CLEAN_CTE}
+SELECT sensor_id, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS reading_count,
+       count(DISTINCT CAST(event_time AS DATE)) AS active_days
+FROM clean WHERE source = 'sensor_pings' GROUP BY sensor_id"""
+
+SENSOR_HOURLY_WINDOW_AGG_SQL = f"""WITH {Q.CLEAN_CTE}
+SELECT sensor_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end, count(*) AS reading_count,
+       {', '.join(f'avg({m}) AS avg_{m}, min({m}) AS min_{m}, max({m}) AS max_{m}' for m in _BRONZE_MEASURES.split(', '))}
+FROM clean WHERE source = 'sensor_pings' GROUP BY ALL"""
+
+SENSOR_SLIDING_WINDOW_AGG_SQL = f"""WITH {Q.CLEAN_CTE},
+w AS (SELECT c.*, time_bucket(INTERVAL 15 MINUTE, event_time) - k * INTERVAL 15 MINUTE AS window_start
+      FROM clean c, range(4) r(k) WHERE source = 'sensor_pings')
+SELECT sensor_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS reading_count,
+       avg(temperature) AS avg_temperature, avg(rainfall) AS avg_rainfall, max(rainfall) AS max_rainfall
+FROM w GROUP BY sensor_id, window_start"""
+
+RAINFALL_ANOMALY_ALERTS_SQL = f"""WITH {Q.CLEAN_CTE},
+h AS (SELECT sensor_id, event_time, rainfall,
+        count(rainfall) OVER w AS hist_count, avg(rainfall) OVER w AS hist_mean,
+        stddev_samp(rainfall) OVER w AS hist_stddev
+      FROM clean WHERE source = 'sensor_pings'
+      WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time ASC NULLS LAST,
+        {', '.join(f'{m} ASC NULLS LAST' for m in _BRONZE_MEASURES.split(', '))}
+        ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT sensor_id, event_time, rainfall, hist_count, hist_mean, hist_stddev,
+       (rainfall - hist_mean) / hist_stddev AS z_score
+FROM h WHERE rainfall IS NOT NULL AND hist_count >= 5 AND hist_stddev > 0
+  AND abs(rainfall - hist_mean) > 3 * hist_stddev"""
+
+SENSOR_REPORTING_GAPS_SQL = f"""WITH {Q.CLEAN_CTE},
+t AS (SELECT DISTINCT sensor_id, event_time FROM clean WHERE source = 'sensor_pings'),
+g AS (SELECT sensor_id, lag(event_time) OVER (PARTITION BY sensor_id ORDER BY event_time) AS gap_start,
+             event_time AS gap_end FROM t)
+SELECT sensor_id, gap_start, gap_end, epoch(gap_end) - epoch(gap_start) AS gap_seconds
+FROM g WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 21600"""
+
+FORWARD_FILL_MEASURES_SQL = f"""WITH {Q.STANDARDIZED_CTE},
+r AS (SELECT DISTINCT sensor_id, event_time, {Q.nan_null_sql('temperature')} AS temperature,
+        {Q.nan_null_sql('humidity')} AS humidity, {Q.nan_null_sql('soil_moisture')} AS soil_moisture, location
+      FROM std WHERE source = 'field_pings' AND sensor_id IS NOT NULL AND event_time IS NOT NULL)
+SELECT sensor_id, event_time,
+  last_value(temperature IGNORE NULLS) OVER w AS temperature,
+  last_value(humidity IGNORE NULLS) OVER w AS humidity,
+  last_value(soil_moisture IGNORE NULLS) OVER w AS soil_moisture, location
+FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time ASC NULLS LAST, temperature ASC NULLS LAST,
+  humidity ASC NULLS LAST, soil_moisture ASC NULLS LAST, location ASC NULLS LAST
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

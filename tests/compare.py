@@ -27,7 +27,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return (2, "nan")
-        return (3, f"{f:.9g}")
+        return (3, f"{f:.6g}", f)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,7 +40,17 @@ def _norm(v):
 
 
 def normalized(rows) -> list:
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda t: [x[:2] for x in t])
+
+
+def _same(x, y) -> bool:
+    for u, v in zip(x, y):
+        if u[0] == 3 and v[0] == 3:
+            if not math.isclose(u[2], v[2], rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif u != v:
+            return False
+    return len(x) == len(y)
 
 
 def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
@@ -51,9 +61,10 @@ def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
     if len(spark_df.columns) != len(d_rel.columns):
         return f"columns differ: {spark_df.columns} vs {d_rel.columns}"
     a, b = normalized(s_rows), normalized(d_rows)
-    if a == b:
+    if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return None
-    sa, sb = set(a), set(b)
-    only_s = [x for x in a if x not in sb][:limit]
-    only_d = [x for x in b if x not in sa][:limit]
+    ka = {tuple(x[:2] for x in r) for r in a}
+    kb = {tuple(x[:2] for x in r) for r in b}
+    only_s = [r for r in ka if r not in kb][:limit]
+    only_d = [r for r in kb if r not in ka][:limit]
     return f"spark {len(a)} rows, duckdb {len(b)} rows; only spark: {only_s}; only duckdb: {only_d}"
