@@ -19,3 +19,17 @@ def layer_row_counts(spark: SparkSession, tables: str) -> DataFrame:
         ("gold", silver_to_sensor_readings(spark, tables)),
     ]
     return counts_of(spark, layers)
+
+
+def _layer_sql() -> str:
+    from sensorlake.plans import sql_fragments as Q
+
+    return f"""WITH {Q.READINGS_CTE},
+c AS (SELECT 'raw' AS layer, 1 AS position, (SELECT count(*) FROM sensor_pings) + (SELECT count(*) FROM field_pings) AS row_count
+      UNION ALL SELECT 'silver', 2, (SELECT count(*) FROM clean)
+      UNION ALL SELECT 'gold', 3, (SELECT count(*) FROM incoming))
+SELECT layer, position, row_count, row_count - lag(row_count) OVER (ORDER BY position) AS change FROM c"""
+
+
+# Reference SQL (DuckDB): rows at each layer and the change from the one before.
+LAYER_ROW_COUNTS_SQL = _layer_sql()

@@ -60,3 +60,32 @@ def stream_readings_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return read_readings(spark, store)
 
 
+
+
+# Reference SQL (DuckDB) of the stream jobs: what they emit once all input has arrived.
+from sensorlake.plans import sql_fragments as Q  # noqa: E402
+from sensorlake.plans.silver import DAILY_METRICS_SQL, SENSOR_HOURLY_WINDOW_AGG_SQL  # noqa: E402
+
+STREAM_WINDOW_METRICS_SQL = f"""WITH h AS ({SENSOR_HOURLY_WINDOW_AGG_SQL}),
+{Q.CLEAN_CTE}
+SELECT h.* FROM h WHERE window_end <= (SELECT max(event_time) FROM clean WHERE source = 'sensor_pings')
+  - INTERVAL 10 MINUTE"""
+
+STREAM_DAILY_METRICS_SQL = f"""WITH d AS ({DAILY_METRICS_SQL}),
+{Q.CLEAN_CTE}
+SELECT d.* FROM d WHERE CAST(metric_date + INTERVAL 1 DAY AS TIMESTAMP) <=
+  (SELECT max(event_time) FROM clean WHERE location IS NOT NULL) - INTERVAL 10 MINUTE"""
+
+_ARRIVAL = ("CASE WHEN regexp_matches(source_file, '^sensor_ping_\\d{8}_\\d{6}_\\d{6}\\.json$') THEN "
+            "try_strptime(regexp_extract(source_file, '(\\d{8}_\\d{6}_\\d{6})', 1), '%Y%m%d_%H%M%S_%f') END")
+
+STREAM_LATE_ROW_DROPS_SQL = f"""WITH {Q.CHECKED_CTE},
+rows AS (SELECT DISTINCT {Q.CANONICAL_SQL}, source_file FROM checked
+         WHERE source = 'sensor_pings' AND len(failed_checks) = 0),
+files AS (SELECT source_file, {_ARRIVAL} AS arrival_time, max(event_time) AS file_max FROM rows GROUP BY source_file),
+marks AS (SELECT source_file, max(file_max) OVER (ORDER BY arrival_time ASC NULLS FIRST, source_file
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS watermark FROM files)
+SELECT r.source_file, r.sensor_id, r.event_time,
+       time_bucket(INTERVAL 1 HOUR, r.event_time) + INTERVAL 1 HOUR AS window_end, m.watermark
+FROM rows r JOIN marks m USING (source_file)
+WHERE m.watermark IS NOT NULL AND time_bucket(INTERVAL 1 HOUR, r.event_time) + INTERVAL 1 HOUR <= m.watermark"""
