@@ -12,8 +12,17 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def trimmed_or_null(c: str | Column) -> Column:
-    """Text with surrounding spaces removed (SQL ``trim``); empty text becomes NULL."""
+# White space as Unicode defines it: ASCII controls, separators and spaces of all widths.
+WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\p{Zs}\x{85}\x{2028}\x{2029}]"
+
+
+def strip_white_space(c: str | Column) -> Column:
+    """Text with surrounding white space (any Unicode white space) removed."""
     col = F.col(c) if isinstance(c, str) else c
-    t = F.trim(col)
+    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+
+
+def trimmed_or_null(c: str | Column) -> Column:
+    """Text with surrounding white space removed; empty text becomes NULL."""
+    t = strip_white_space(c)
     return F.when(F.length(t) > 0, t)

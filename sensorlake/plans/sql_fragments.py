@@ -27,8 +27,12 @@ def nan_null_sql(c: str) -> str:
     return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
 
 
+WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\p{Zs}\x{85}\x{2028}\x{2029}]"
+
+
 def trim_null_sql(c: str) -> str:
-    return f"(CASE WHEN trim({c}) = '' THEN NULL ELSE trim({c}) END)"
+    t = f"regexp_replace({c}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+    return f"(CASE WHEN {t} = '' THEN NULL ELSE {t} END)"
 
 
 MEASURES_SQL = "Temperature, Humidity, Rainfall, pH, EC, Solar_Radiation, Wind_Speed, NDVI, EVI"
