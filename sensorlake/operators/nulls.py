@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.cleaning import nan_to_null
+from sensorlake.operators.sequence import CHUNK, CHUNK_ROWS, SEQ, sequence_within
 from sensorlake.schemas import MEASURES
 
 
@@ -53,13 +54,27 @@ def impute_group_mean(df: DataFrame, measures: list[str] = MEASURES, by: str = "
 
 
 def forward_fill(df: DataFrame, measures: list[str], by: str = "sensor_id",
-                 order: list[str] | None = None) -> DataFrame:
+                 order: list[str] | None = None, chunk_rows: int = CHUNK_ROWS,
+                 partitions: int | None = None) -> DataFrame:
     """Fill each missing measure with the last earlier known value of its group.
 
     Rows are ordered within the group by ``order`` ascending, NULLs last.  A
     value stays NULL when no earlier row of the group knows it.
+
+    Rows are numbered within their group without a per-group task and cut
+    into chunks; values are carried forward inside each chunk, and the last
+    known value of earlier chunks (one row per chunk) fills what remains.
     """
     order = order or ["event_time"]
-    w = (Window.partitionBy(by).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumns({m: F.last(m, ignorenulls=True).over(w) for m in measures})
+    seq = sequence_within(df, by, [F.col(c).asc_nulls_last() for c in order], partitions)
+    chunked = seq.withColumn(CHUNK, F.floor((F.col(SEQ) - 1) / chunk_rows))
+    inside = Window.partitionBy(by, CHUNK).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = chunked.withColumns({m: F.last(m, ignorenulls=True).over(inside) for m in measures})
+    lasts = chunked.groupBy(F.col(by).alias("_g"), F.col(CHUNK).alias("_c")).agg(
+        *[F.max(F.when(F.col(m).isNotNull(), F.struct(F.col(SEQ).alias("s"), F.col(m).alias("v")))).alias(f"_l_{m}")
+          for m in measures])
+    earlier = Window.partitionBy("_g").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select("_g", "_c", *[F.max(f"_l_{m}").over(earlier)["v"].alias(f"_carry_{m}") for m in measures])
+    joined = filled.join(carry, F.col(by).eqNullSafe(F.col("_g")) & (F.col(CHUNK) == F.col("_c")), "left")
+    return joined.select(
+        *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in measures else F.col(c) for c in df.columns])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.cleaning import nan_to_null
+from sensorlake.operators.sequence import SEQ, sequence_within
 from sensorlake.schemas import BRONZE_BOUNDS
 
 
@@ -19,11 +20,33 @@ def flag_range(df: DataFrame, bounds: dict[str, tuple[float, float]] = BRONZE_BO
     return df.withColumns(flags)
 
 
+def group_percentiles(df: DataFrame, measure: str, by: str, fractions: list[float],
+                      names: list[str], partitions: int | None = None) -> DataFrame:
+    """Exact percentiles per group, interpolating linearly between sorted values.
+
+    On a group's ``n`` values sorted ascending and numbered from 0, the
+    ``p``-th percentile sits at position ``p * (n - 1)``.  Values are numbered
+    within their group without a per-group task (:func:`sequence_within`);
+    only the two values around each position are then fetched.
+    """
+    vals = df.select(by, measure).where(F.col(measure).isNotNull())
+    seq = sequence_within(vals, by, [F.col(measure).asc()], partitions)
+    counts = vals.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    targets = counts.select(by, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("q"), (F.lit(p) * (F.col("_n") - 1)).alias("h")) for i, p in enumerate(fractions)
+    ])).alias("t")).select(by, "t.q", "t.h")
+    ends = targets.select(by, "q", "h", F.explode(F.array_distinct(F.array(
+        F.floor("h") + 1, F.ceil("h") + 1))).alias(SEQ))
+    picked = ends.join(seq, [by, SEQ]).groupBy(by, "q", "h").agg(
+        F.min(measure).alias("_lo"), F.max(measure).alias("_hi"))
+    value = F.col("_lo") + (F.col("h") - F.floor("h")) * (F.col("_hi") - F.col("_lo"))
+    return picked.groupBy(by).agg(*[
+        F.max(F.when(F.col("q") == i, value)).alias(name) for i, name in enumerate(names)])
+
+
 def group_quartiles(df: DataFrame, measure: str, by: str) -> DataFrame:
     """Exact 25th and 75th percentiles per group, interpolating linearly."""
-    return df.groupBy(by).agg(
-        F.percentile(measure, F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
-    ).select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    return group_percentiles(df, measure, by, [0.25, 0.75], ["q1", "q3"])
 
 
 def iqr_outliers(df: DataFrame, measure: str, by: str, k: float = 1.5) -> DataFrame:

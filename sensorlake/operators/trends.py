@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import days_since_epoch
+from sensorlake.operators.sequence import CHUNK, CHUNK_ROWS, SEQ, sequence_within, with_chunks
 
 
 def historical_trend(daily: DataFrame, by: str, date_col: str, measure: str) -> DataFrame:
@@ -36,35 +37,46 @@ def daily_mean(df: DataFrame, by: str, measure: str, time_col: str = "event_time
 
 
 def anomaly_alerts(df: DataFrame, measure: str, order: list[str], by: str = "sensor_id",
-                   lookback: int = 20, min_history: int = 5, z: float = 3.0) -> DataFrame:
+                   lookback: int = 20, min_history: int = 5, z: float = 3.0,
+                   chunk_rows: int = CHUNK_ROWS, partitions: int | None = None) -> DataFrame:
     """Readings departing more than ``z`` sample deviations from the preceding readings.
 
     A row's history is the up to ``lookback`` rows of its group right before
     it (ordered by ``order`` ascending, NULLs last); later rows never count.
     Short (< ``min_history`` values) or constant history gives no alert.
+
+    Rows are numbered within their group without a per-group task
+    (:func:`sequence_within`), cut into chunks that also carry the previous
+    chunk's last ``lookback`` rows, and the preceding-rows window runs per
+    chunk.
     """
-    w = (Window.partitionBy(by).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-         .rowsBetween(-lookback, -1))
+    seq = sequence_within(df, by, [F.col(c).asc_nulls_last() for c in order], partitions)
+    chunks = with_chunks(seq, lookback, chunk_rows)
+    w = Window.partitionBy(by, CHUNK).orderBy(SEQ).rowsBetween(-lookback, -1)
     v = F.col(measure)
-    hist = df.select(
+    hist = chunks.select(
         "*",
         F.count(v).over(w).alias("hist_count"),
         F.avg(v).over(w).alias("hist_mean"),
         F.stddev_samp(v).over(w).alias("hist_stddev"),
-    )
+    ).where(~F.col("_context"))
     dev = v - F.col("hist_mean")
     return hist.where(
         v.isNotNull() & (F.col("hist_count") >= min_history) & (F.col("hist_stddev") > 0)
         & (F.abs(dev) > z * F.col("hist_stddev"))
-    ).withColumn("z_score", dev / F.col("hist_stddev"))
+    ).withColumn("z_score", dev / F.col("hist_stddev")).drop(SEQ, CHUNK, "_context")
 
 
 def reporting_gaps(df: DataFrame, by: str = "sensor_id", time_col: str = "event_time",
-                   min_gap_seconds: float = 6 * 3600) -> DataFrame:
-    """Consecutive distinct reading times of a group further apart than the threshold."""
-    times = df.where(F.col(time_col).isNotNull()).select(by, time_col).distinct()
-    w = Window.partitionBy(by).orderBy(time_col)
-    prev = times.select(by, F.lag(time_col).over(w).alias("gap_start"), F.col(time_col).alias("gap_end"))
+                   min_gap_seconds: float = 6 * 3600, partitions: int | None = None) -> DataFrame:
+    """Consecutive distinct reading times of a group further apart than the threshold.
+
+    Each distinct time is numbered within its group (no per-group task) and
+    joined to the time numbered one before it.
+    """
+    times = df.where(F.col(by).isNotNull() & F.col(time_col).isNotNull()).select(by, time_col).distinct()
+    seq = sequence_within(times, by, [F.col(time_col).asc()], partitions)
+    prev = seq.select(by, F.col(time_col).alias("gap_start"), (F.col(SEQ) + 1).alias(SEQ))
+    pairs = seq.join(prev, [by, SEQ]).select(by, "gap_start", F.col(time_col).alias("gap_end"))
     secs = F.col("gap_end").cast("double") - F.col("gap_start").cast("double")
-    return prev.where(F.col("gap_start").isNotNull()).withColumn("gap_seconds", secs).where(
-        F.col("gap_seconds") > min_gap_seconds)
+    return pairs.withColumn("gap_seconds", secs).where(F.col("gap_seconds") > min_gap_seconds)

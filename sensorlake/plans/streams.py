@@ -18,6 +18,8 @@ from sensorlake.schemas import CANONICAL_SCHEMA, SENSOR_READINGS_SCHEMA
 from sensorlake.session import scratch_path
 from sensorlake.streaming.aggregates import run_to_parquet, stream_daily_metrics, stream_window_agg
 from sensorlake.streaming.merge import upsert_stream
+from sensorlake.plans import sql_fragments as Q
+from sensorlake.plans.silver import DAILY_METRICS_SQL, SENSOR_HOURLY_WINDOW_AGG_SQL
 
 
 def _silver_stream(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -63,8 +65,6 @@ def stream_readings_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the stream jobs: what they emit once all input has arrived.
-from sensorlake.plans import sql_fragments as Q  # noqa: E402
-from sensorlake.plans.silver import DAILY_METRICS_SQL, SENSOR_HOURLY_WINDOW_AGG_SQL  # noqa: E402
 
 STREAM_WINDOW_METRICS_SQL = f"""WITH h AS ({SENSOR_HOURLY_WINDOW_AGG_SQL}),
 {Q.CLEAN_CTE}
