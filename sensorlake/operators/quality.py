@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from sensorlake.functions.times import arrival_time_from_name, parse_time
 
@@ -32,11 +31,6 @@ def null_percentages(df: DataFrame, columns: list[str] | None = None) -> DataFra
     )
 
 
-def _row_identity(df: DataFrame, columns: list[str]) -> list:
-    """Columns as grouping values where NaN equals NaN and NULL equals NULL."""
-    return [F.col(c) for c in columns]
-
-
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Each key occurring more than once: occurrences, surplus and distinct rows.
 
@@ -62,8 +56,6 @@ def layer_row_counts(spark: SparkSession, layers: list[tuple[str, DataFrame]]) -
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("layer"), F.lit(i).alias("position"), "row_count")
         rows = part if rows is None else rows.unionByName(part)
-    from pyspark.sql import Window
-
     w = Window.orderBy("position")
     return rows.withColumn("change", F.col("row_count") - F.lag("row_count").over(w))
 
