@@ -133,3 +133,22 @@ def row_accounting(checked: DataFrame, sources: list[str]) -> DataFrame:
         F.col("rejected_rows").cast("bigint"),
         (F.col("kept_rows") - F.col("clean_rows")).cast("bigint").alias("removed_copies"),
     )
+
+
+def sensor_health(checked: DataFrame) -> DataFrame:
+    """Per source, sensor and UTC day: rows received, rejected and out of range.
+
+    ``rejected_rows`` fail any check; ``out_of_range_rows`` fail at least one
+    range check.  Rows without an id or a parseable time are grouped under
+    NULL, so every input row is counted once.
+    """
+    range_failed = F.exists(CHECKS, lambda c: c.startswith("range_"))
+    return (
+        checked.groupBy("source", "sensor_id", F.to_date("event_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(is_rejected()).alias("rejected_rows"),
+            F.count_if(range_failed).alias("out_of_range_rows"),
+        )
+        .withColumn("rejected_share", F.col("rejected_rows") / F.col("rows"))
+    )

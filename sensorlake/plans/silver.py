@@ -296,3 +296,16 @@ SELECT sensor_id, event_time,
 FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time ASC NULLS LAST, temperature ASC NULLS LAST,
   humidity ASC NULLS LAST, soil_moisture ASC NULLS LAST, location ASC NULLS LAST
   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+def sensor_health_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source table, sensor and day: rows received, rejected and out of range."""
+    return S.sensor_health(checked(spark, tables))
+
+
+SENSOR_HEALTH_DAILY_SQL = f"""WITH {Q.CHECKED_CTE}
+SELECT source, sensor_id, CAST(event_time AS DATE) AS day, count(*) AS "rows",
+       count_if(len(failed_checks) > 0) AS rejected_rows,
+       count_if(len(list_filter(failed_checks, lambda c: starts_with(c, 'range_'))) > 0) AS out_of_range_rows,
+       count_if(len(failed_checks) > 0) / count(*) AS rejected_share
+FROM checked GROUP BY source, sensor_id, CAST(event_time AS DATE)"""
