@@ -129,3 +129,13 @@ def latest_readings(readings: DataFrame, n: int = 100) -> DataFrame:
         F.col(c).asc_nulls_last() for c in readings.columns if c != "reading_timestamp"
     ]
     return readings.orderBy(*order).limit(n)
+
+
+def incremental_upsert(existing: DataFrame, incoming: DataFrame, keys: list[str] = READING_KEY,
+                       on_match: str = "keep") -> DataFrame:
+    """Load without duplicate keys: ``keep`` inserts new keys only, ``replace`` lets incoming win."""
+    if on_match == "keep":
+        return incremental_load(existing, incoming, keys)
+    if on_match == "replace":
+        return upsert_replace(existing, incoming, keys)
+    raise ValueError(f"unknown on_match {on_match!r}")
