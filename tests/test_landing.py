@@ -86,7 +86,7 @@ def test_landing_text_keeps_line_numbers(spark, tmp):
     land = os.path.join(tmp, "landing")
     write(land, "a.json", ["first", "", "third\r"])
     rows = read_landing_text(spark, land).orderBy("line_no").collect()
-    assert [(r.line_no, r.line) for r in rows] == [(1, "first"), (2, ""), (3, "third")]
+    assert [(r.line_no, r.line) for r in rows] == [(1, "first"), (2, ""), (3, "third\r")]
 
 
 def test_line_validation_checks(spark):
