@@ -114,3 +114,15 @@ def test_line_validation_checks(spark):
     inv = {r.file_name: r for r in file_inventory(df).collect()}
     assert (inv["a.json"].lines, inv["a.json"].empty_lines, inv["a.json"].rows, inv["a.json"].valid_lines) == (7, 1, 6, 2)
     assert (inv["b.txt"].ingested, inv["b.txt"].rows, inv["b.txt"].valid_lines) == (False, 0, 0)
+
+
+def test_quarantine_splits_valid_and_invalid_lines(spark, tmp):
+    from sensorlake.plans.landing import quarantine_landing
+
+    land = os.path.join(tmp, "landing")
+    write(land, "a.json", [GOOD, "{", "", '{"sensor_id":"x"}\r', GOOD])
+    report = quarantine_landing(spark, land, os.path.join(tmp, "bronze"), os.path.join(tmp, "q"))
+    assert (report.valid_rows, report.invalid_lines) == (2, 2)
+    q = sorted((r.line_no, r.line, list(r.errors)) for r in spark.read.parquet(os.path.join(tmp, "q")).collect())
+    assert q == [(2, "{", ["not_json_object"]), (4, '{"sensor_id":"x"}\r', ["missing:event_time"])]
+    assert read_bronze(spark, os.path.join(tmp, "bronze")).count() == 2
