@@ -12,14 +12,21 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-# White space as Unicode defines it: ASCII controls, separators and spaces of all widths.
-WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\p{Zs}\x{85}\x{2028}\x{2029}]"
+# White space as Unicode defines it: tab, line feed, vertical tab, form feed, carriage return,
+# the four information separators, space, next line, no-break space, ogham space mark, the
+# en quad to hair space range, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_white_space(c: str | Column) -> Column:
     """Text with surrounding white space (any Unicode white space) removed."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def trimmed_or_null(c: str | Column) -> Column:
