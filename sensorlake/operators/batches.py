@@ -19,13 +19,14 @@ POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its
 
 
 def batch_numbers(df: DataFrame, batch_size: int = 50) -> DataFrame:
-    """Add ``batch_id``: rows of one partition are cut into runs of ``batch_size``."""
+    """Add ``batch_id`` and ``batch_pos``: rows of one partition are cut into runs of ``batch_size``."""
     mid = F.monotonically_increasing_id()
     part = F.shiftright(mid, POSITION_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
     return (
         df.withColumn("_mid", mid)
         .withColumn("batch_id", F.shiftleft(part, POSITION_BITS) + F.floor(pos / batch_size))
+        .withColumn("batch_pos", pos % batch_size)
         .drop("_mid")
     )
 
@@ -48,8 +49,9 @@ def cut_into_batches(source: DataFrame, batch_size: int = 50,
     Header names are trimmed; every missing measure is named in one error.
     Other columns are dropped.  Each batch gets one id and one time, chosen
     by ``sensor`` and ``arrival`` from the batch number; ``event_time`` is the
-    arrival time as ``yyyy-MM-dd HH:mm:ss`` and ``file_name`` the landing file
-    ``sensor_ping_<yyyyMMdd>_<HHmmss>_<micros>.json``.
+    arrival time as ``yyyy-MM-dd HH:mm:ss``, ``file_name`` the landing file
+    ``sensor_ping_<yyyyMMdd>_<HHmmss>_<micros>.json`` and ``batch_pos`` the
+    row's place in its batch.
     """
     rows = select_measures(normalize_headers(source), MEASURES)
     cut = batch_numbers(rows, batch_size)
@@ -58,4 +60,5 @@ def cut_into_batches(source: DataFrame, batch_size: int = 50,
     name = F.concat(
         F.lit("sensor_ping_"), F.date_format(stamp, "yyyyMMdd_HHmmss"), F.lit("_"),
         F.lpad((F.unix_micros(stamp) % 1000000).cast("string"), 6, "0"), F.lit(".json"))
-    return tagged.withColumn("file_name", name).select(*MEASURES, "sensor_id", "event_time", "file_name")
+    return tagged.withColumn("file_name", name).select(*MEASURES, "sensor_id", "event_time", "file_name",
+                                                       "batch_pos")

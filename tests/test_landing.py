@@ -126,3 +126,16 @@ def test_quarantine_splits_valid_and_invalid_lines(spark, tmp):
     q = sorted((r.line_no, r.line, list(r.errors)) for r in spark.read.parquet(os.path.join(tmp, "q")).collect())
     assert q == [(2, "{", ["not_json_object"]), (4, '{"sensor_id":"x"}\r', ["missing:event_time"])]
     assert read_bronze(spark, os.path.join(tmp, "bronze")).count() == 2
+
+
+def test_landing_batches_are_written_once_and_retries_accepted(spark, tmp):
+    from sensorlake.sources.landing_writer import write_landing_batches
+
+    folder = os.path.join(tmp, "out")
+    lines = spark.createDataFrame([("f1.json", GOOD), ("f1.json", "{}"), ("f2.json", GOOD)], "file_name string, line string")
+    assert sorted(map(tuple, write_landing_batches(lines, folder).collect())) == [("f1.json", 2), ("f2.json", 1)]
+    write_landing_batches(lines, folder).collect()
+    assert sorted(os.listdir(folder)) == ["f1.json", "f2.json"]
+    other = spark.createDataFrame([("f2.json", "{}")], "file_name string, line string")
+    with pytest.raises(Exception):
+        write_landing_batches(other, folder).collect()
