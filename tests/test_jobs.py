@@ -105,3 +105,11 @@ def test_yield_model_laws(spark, sf):
     assert total == src.where(cond).count()
     assert 0.15 <= first.holdout_rows / total <= 0.25
     assert first.rmse <= 0.6 * first.baseline_rmse
+
+
+def test_cli_runs_a_job(spark, sf, tmp):
+    from sensorlake.cli import JOBS, main
+
+    out = os.path.join(tmp, "dim")
+    main(["job", "sensor_dimension", "--tables", sf, "--out", out])
+    assert spark.read.parquet(out).count() == JOBS["sensor_dimension"](spark, sf).count()
