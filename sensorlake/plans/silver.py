@@ -169,11 +169,23 @@ def forward_fill_measures(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
-def save_silver(clean: DataFrame, path: str) -> None:
-    """Store silver rows partitioned by UTC reading day, replacing the days written."""
+def save_silver(clean: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Store silver rows partitioned by UTC reading day, replacing the days written.
+
+    ``fmt`` is ``parquet`` (default) or ``csv`` (with a header, NULL as an
+    empty field) for consumers that take text files.
+    """
+    from sensorlake.sources.exports import CSV_WRITE_OPTIONS
     from sensorlake.sources.stores import write_partitions
 
-    write_partitions(clean.withColumn("reading_day", F.to_date("event_time")), path, "reading_day")
+    rows = clean.withColumn("reading_day", F.to_date("event_time"))
+    if fmt == "parquet":
+        write_partitions(rows, path, "reading_day")
+    elif fmt == "csv":
+        (rows.hint("rebalance", "reading_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .options(**CSV_WRITE_OPTIONS).partitionBy("reading_day").csv(path))
+    else:
+        raise ValueError(f"unknown silver format {fmt!r}")
 
 
 def clean_bronze_with_file(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from sensorlake.operators.readings import daily_metrics
@@ -135,3 +136,18 @@ def test_warehouse_append_creates_and_doubles(spark, tmp):
     table = spark.table("wh_test.SENSOR_DATA")
     assert table.columns == ["SENSOR_ID", "TEMPERATURE", "HUMIDITY", "RAINFALL"]
     assert table.count() == 4
+
+
+def test_silver_can_be_stored_as_csv(spark, tmp):
+    from sensorlake.plans.silver import save_silver
+    from sensorlake.schemas import CANONICAL_SCHEMA
+
+    rows = [("S", dt.datetime(2026, 5, 1, 1), 1.5, *([None] * 8), 40.0, "Plot, A"),
+            ("S", dt.datetime(2026, 5, 2, 1), None, *([None] * 8), None, None)]
+    clean = spark.createDataFrame(rows, CANONICAL_SCHEMA)
+    path = os.path.join(tmp, "silver_csv")
+    save_silver(clean, path, "csv")
+    back = read_csv(spark, path, StructType(CANONICAL_SCHEMA.fields)).select(*CANONICAL_SCHEMA.fieldNames())
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, clean.collect()), key=repr)
+    assert [n for n in sorted(os.listdir(path)) if n.startswith("reading_day=")] == [
+        "reading_day=2026-05-01", "reading_day=2026-05-02"]
