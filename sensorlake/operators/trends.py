@@ -71,10 +71,12 @@ def reporting_gaps(df: DataFrame, by: str = "sensor_id", time_col: str = "event_
                    min_gap_seconds: float = 6 * 3600, partitions: int | None = None) -> DataFrame:
     """Consecutive distinct reading times of a group further apart than the threshold.
 
-    Each distinct time is numbered within its group (no per-group task) and
+    Each reading time is numbered within its group (no per-group task) and
     joined to the time numbered one before it.
     """
-    times = df.where(F.col(by).isNotNull() & F.col(time_col).isNotNull()).select(by, time_col).distinct()
+    # Repeated times need no de-duplication: equal neighbours are 0 s apart, and each pair of
+    # consecutive distinct times meets exactly once as neighbours.
+    times = df.where(F.col(by).isNotNull() & F.col(time_col).isNotNull()).select(by, time_col)
     seq = sequence_within(times, by, [F.col(time_col).asc()], partitions)
     prev = seq.select(by, F.col(time_col).alias("gap_start"), (F.col(SEQ) + 1).alias(SEQ))
     pairs = seq.join(prev, [by, SEQ]).select(by, "gap_start", F.col(time_col).alias("gap_end"))
