@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.quality import layer_row_counts as counts_of
 from sensorlake.plans.inputs import bronze, field_readings
-from sensorlake.plans.silver import raw_to_silver, silver_to_sensor_readings
+from sensorlake.plans.silver import clean_rows, silver_to_sensor_readings
 
 
 def layer_row_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -15,7 +15,7 @@ def layer_row_counts(spark: SparkSession, tables: str) -> DataFrame:
         field_readings(spark, tables).select("sensor_id"))
     layers = [
         ("raw", raw),
-        ("silver", raw_to_silver(spark, tables)),
+        ("silver", clean_rows(spark, tables)),
         ("gold", silver_to_sensor_readings(spark, tables)),
     ]
     return counts_of(spark, layers)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import silver as S
@@ -20,7 +22,8 @@ from sensorlake.operators.trends import (
 )
 from sensorlake.operators.windows import sensor_window_agg, sliding_summary
 from sensorlake.plans.inputs import bronze, field_readings
-from sensorlake.schemas import CANONICAL_COLUMNS, CANONICAL_MEASURES
+from sensorlake.session import scratch_path, table_path, use_utc
+from sensorlake.schemas import CANONICAL_COLUMNS, CANONICAL_MEASURES, CANONICAL_SCHEMA
 from sensorlake.plans import sql_fragments as Q
 
 SOURCES = ["sensor_pings", "field_pings"]
@@ -53,7 +56,19 @@ def standardize_both_shapes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_to_silver(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean silver rows of both raw tables."""
+    """Build silver from both raw tables into a store; return the stored clean rows.
+
+    Clean rows are stored by reading day, rejected rows quarantined with
+    their failed checks, and every input row is accounted for.
+    """
+    store = scratch_path(spark, "silver_build")
+    build_silver(spark, table_path(tables, "sensor_pings"), table_path(tables, "field_pings"),
+                 f"{store}/silver", f"{store}/quarantine")
+    return read_silver(spark, f"{store}/silver")
+
+
+def clean_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean silver rows of both raw tables, computed lazily (no store)."""
     return clean_with_source(spark, tables).drop("source")
 
 
@@ -74,7 +89,7 @@ def silver_row_accounting(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_to_sensor_readings(spark: SparkSession, tables: str) -> DataFrame:
     """The keyed warehouse reading table built from silver, stamped with the run date."""
-    return sensor_readings(raw_to_silver(spark, tables), RUN_DATE)
+    return sensor_readings(clean_rows(spark, tables), RUN_DATE)
 
 
 def daily_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -321,3 +336,40 @@ SELECT source, sensor_id, CAST(event_time AS DATE) AS day, count(*) AS "rows",
        count_if(len(list_filter(failed_checks, lambda c: starts_with(c, 'range_'))) > 0) AS out_of_range_rows,
        count_if(len(failed_checks) > 0) / count(*) AS rejected_share
 FROM checked GROUP BY source, sensor_id, CAST(event_time AS DATE)"""
+
+
+@dataclass
+class SilverReport:
+    """Row accounting of one silver build."""
+
+    counts: dict[str, int] = field(default_factory=dict)
+
+
+def build_silver(spark: SparkSession, bronze_path: str, field_path: str, silver_path: str,
+                 quarantine_path: str) -> SilverReport:
+    """Build silver from both raw tables: store clean rows by reading day, quarantine the rest.
+
+    Rejected rows are written with their failed checks (the quarantine is
+    replaced); clean rows replace their reading days in the silver store.
+    The counts account for every input row: raw = silver + rejected +
+    removed copies.
+    """
+    use_utc(spark)
+    raw_obs, rej_obs, clean_obs = Observation("raw"), Observation("rejected"), Observation("clean")
+    # validated once, feeding both the silver and the quarantine writes
+    checked = S.validated(spark.read.parquet(bronze_path), spark.read.parquet(field_path)).persist()
+    try:
+        clean = S.silver_with_source(checked.observe(raw_obs, F.count(F.lit(1)).alias("n"))).drop("source")
+        save_silver(clean.observe(clean_obs, F.count(F.lit(1)).alias("n")), silver_path)
+        S.rejected_rows(checked).observe(rej_obs, F.count(F.lit(1)).alias("n")).write.mode(
+            "overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+    raw, rejected, silver = int(raw_obs.get["n"]), int(rej_obs.get.get("n", 0)), int(clean_obs.get.get("n", 0))
+    return SilverReport({"raw": raw, "silver": silver, "rejected": rejected,
+                         "removed_copies": raw - silver - rejected})
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Silver rows of a store, canonical columns in order."""
+    return spark.read.schema(CANONICAL_SCHEMA).parquet(path).select(*CANONICAL_SCHEMA.fieldNames())
