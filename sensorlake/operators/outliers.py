@@ -31,12 +31,12 @@ def group_percentiles(df: DataFrame, measure: str, by: str, fractions: list[floa
     """
     vals = df.select(by, measure).where(F.col(measure).isNotNull())
     seq = sequence_within(vals, by, [F.col(measure).asc()], partitions)
-    counts = vals.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    targets = counts.select(by, F.explode(F.array(*[
+    groups = seq.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), F.min(SEQ).alias("_g0"))
+    targets = groups.select(by, "_g0", F.explode(F.array(*[
         F.struct(F.lit(i).alias("q"), (F.lit(p) * (F.col("_n") - 1)).alias("h")) for i, p in enumerate(fractions)
-    ])).alias("t")).select(by, "t.q", "t.h")
+    ])).alias("t")).select(by, "_g0", "t.q", "t.h")
     ends = targets.select(by, "q", "h", F.explode(F.array_distinct(F.array(
-        F.floor("h") + 1, F.ceil("h") + 1))).alias(SEQ))
+        F.col("_g0") + F.floor("h"), F.col("_g0") + F.ceil("h")))).alias(SEQ))
     picked = ends.join(seq, [by, SEQ]).groupBy(by, "q", "h").agg(
         F.min(measure).alias("_lo"), F.max(measure).alias("_hi"))
     value = F.col("_lo") + (F.col("h") - F.floor("h")) * (F.col("_hi") - F.col("_lo"))

@@ -1,4 +1,4 @@
-"""Position of each row within its group, computed without one task per group.
+"""Position of each row in one global order, computed without one task per group.
 
 Ordered per-sensor work (preceding-row windows, consecutive gaps, carrying
 values forward, exact quantiles) normally needs ``Window.partitionBy(sensor)``,
@@ -8,11 +8,12 @@ all rows would hold a third of the job in one task.  Instead:
 1. rows are range-partitioned on ``(group, order...)``, so Spark's sampled
    boundaries split even a hot group across many partitions, and sorted
    within each partition;
-2. each row gets its partition's running id; per ``(group, partition)`` a
-   count and the first id are aggregated (at most groups + partitions rows);
-3. a running sum of those counts over the partitions a group spans (a window
-   whose size is bounded by the number of partitions) gives each partition's
-   offset, and ``offset + position`` is the row's sequence number.
+2. each row gets its partition's running id; per partition a count and the
+   first id are aggregated, and a running sum of the counts gives each
+   partition's offset.  That table has one row per partition, a proven bound,
+   so it is broadcast;
+3. ``offset + position`` is the row's global position.  Rows of a group are
+   consecutive, so a group's rows are numbered without gaps.
 
 Rows are then cut into chunks of ``CHUNK_ROWS`` consecutive positions; the
 ordered windows run per ``(group, chunk)`` with a few rows of overlap, so no
@@ -35,36 +36,40 @@ def _parallelism(df: DataFrame) -> int:
 
 
 def sequence_within(df: DataFrame, by: str, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """Add ``_seq``: the 1-based position of each row within its ``by`` group under ``order``.
+    """Add ``_seq``: each row's 1-based position in the order ``(by, order...)``.
 
-    ``order`` should make rows of a group distinct or identical in every
-    column that matters downstream; rows equal in all of ``order`` get
+    Positions are global; the rows of one ``by`` group take consecutive
+    positions.  ``order`` should make rows of a group distinct or identical in
+    every column that matters downstream; rows equal in all of ``order`` get
     consecutive positions in an unspecified order.
     """
     n = partitions or _parallelism(df)
-    ranged = df.repartitionByRange(n, F.col(by).asc_nulls_first(), *order).sortWithinPartitions(
-        F.col(by).asc_nulls_first(), *order)
+    keys = [F.col(by).asc_nulls_first(), *order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    spans = tagged.groupBy(by, "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(
-        F.col(by).alias("_by"), F.col("_pid").alias("_opid"), "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    joined = tagged.join(offsets, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_pid") == F.col("_opid")))
+    parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    # one row per partition: a proven bound, so the offsets are broadcast
+    joined = tagged.join(F.broadcast(offsets), "_pid")
     return joined.withColumn(SEQ, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).drop(
-        "_pid", "_mid", "_offset", "_first", "_by", "_opid")
+        "_pid", "_mid", "_offset", "_first")
 
 
 def with_chunks(seq: DataFrame, overlap: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Assign ``_chunk`` and add copies of each chunk's last ``overlap`` rows to the next chunk.
+    """Assign ``_chunk`` and repeat each chunk's last ``overlap`` rows in the next chunk.
 
-    Copies carry ``_context = true``: they give the next chunk's first rows
-    their preceding rows and must not be reported themselves.
+    Repeats carry ``_context = true``: they give the next chunk's first rows
+    their preceding rows and must not be reported themselves.  Rows are
+    repeated by a generator in the same pass, so the numbered rows are read
+    once.
     """
     chunk = F.floor((F.col(SEQ) - 1) / chunk_rows)
-    own = seq.withColumn(CHUNK, chunk).withColumn("_context", F.lit(False))
+    own = F.struct(chunk.alias("c"), F.lit(False).alias("x"))
     if overlap <= 0:
-        return own
+        return seq.withColumn(CHUNK, chunk).withColumn("_context", F.lit(False))
     tail = (F.col(SEQ) - 1) % chunk_rows >= chunk_rows - overlap
-    carried = seq.where(tail).withColumn(CHUNK, chunk + 1).withColumn("_context", F.lit(True))
-    return own.unionByName(carried)
+    copies = F.when(tail, F.array(own, F.struct((chunk + 1).alias("c"), F.lit(True).alias("x")))).otherwise(
+        F.array(own))
+    return (seq.withColumn("_copy", F.explode(copies))
+            .withColumn(CHUNK, F.col("_copy.c")).withColumn("_context", F.col("_copy.x")).drop("_copy"))

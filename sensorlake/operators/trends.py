@@ -68,17 +68,21 @@ def anomaly_alerts(df: DataFrame, measure: str, order: list[str], by: str = "sen
 
 
 def reporting_gaps(df: DataFrame, by: str = "sensor_id", time_col: str = "event_time",
-                   min_gap_seconds: float = 6 * 3600, partitions: int | None = None) -> DataFrame:
+                   min_gap_seconds: float = 6 * 3600, partitions: int | None = None,
+                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Consecutive distinct reading times of a group further apart than the threshold.
 
-    Each reading time is numbered within its group (no per-group task) and
-    joined to the time numbered one before it.
+    Reading times are numbered in one order (no per-group task); each time's
+    predecessor comes from a window over chunks that also repeat the
+    previous chunk's last time.
     """
     # Repeated times need no de-duplication: equal neighbours are 0 s apart, and each pair of
     # consecutive distinct times meets exactly once as neighbours.
     times = df.where(F.col(by).isNotNull() & F.col(time_col).isNotNull()).select(by, time_col)
     seq = sequence_within(times, by, [F.col(time_col).asc()], partitions)
-    prev = seq.select(by, F.col(time_col).alias("gap_start"), (F.col(SEQ) + 1).alias(SEQ))
-    pairs = seq.join(prev, [by, SEQ]).select(by, "gap_start", F.col(time_col).alias("gap_end"))
+    w = Window.partitionBy(by, CHUNK).orderBy(SEQ)
+    pairs = (with_chunks(seq, 1, chunk_rows)
+             .select(by, F.lag(time_col).over(w).alias("gap_start"), F.col(time_col).alias("gap_end"), "_context")
+             .where(~F.col("_context") & F.col("gap_start").isNotNull()))
     secs = F.col("gap_end").cast("double") - F.col("gap_start").cast("double")
-    return pairs.withColumn("gap_seconds", secs).where(F.col("gap_seconds") > min_gap_seconds)
+    return pairs.withColumn("gap_seconds", secs).where(F.col("gap_seconds") > min_gap_seconds).drop("_context")

@@ -30,14 +30,17 @@ def readings(spark):
     return spark.createDataFrame(rows, "g string, t long, v double, w double")
 
 
-def test_sequence_numbers_are_dense_per_group(readings):
+def test_sequence_numbers_are_dense_and_groups_contiguous(readings):
     seq = sequence_within(readings, "g", [F.col("t").asc(), F.col("v").asc_nulls_last()], partitions=11)
-    got = seq.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min(SEQ).alias("lo"), F.max(SEQ).alias("hi"),
-                               F.count_distinct(SEQ).alias("d")).collect()
+    total = readings.count()
+    assert seq.agg(F.min(SEQ), F.max(SEQ), F.count_distinct(SEQ)).first() == (1, total, total)
+    got = seq.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min(SEQ).alias("lo"), F.max(SEQ).alias("hi")).collect()
     for r in got:
-        assert (r.lo, r.hi, r.d) == (1, r.n, r.n)
+        assert r.hi - r.lo + 1 == r.n
     w = Window.partitionBy("g").orderBy("t", F.col("v").asc_nulls_last())
-    check = seq.withColumn("rn", F.rank().over(w)).where(F.col(SEQ) < F.col("rn")).count()
+    lo = F.min(SEQ).over(Window.partitionBy("g"))
+    ranked = seq.withColumn("rn", F.rank().over(w)).withColumn("lo", lo)
+    check = ranked.where(F.col(SEQ) - F.col("lo") + 1 < F.col("rn")).count()
     assert check == 0
 
 
@@ -68,7 +71,7 @@ def test_forward_fill_matches_plain_window(readings):
 
 
 def test_reporting_gaps_match_plain_lag(readings):
-    got = reporting_gaps(readings, "g", "t", 600, partitions=5)
+    got = reporting_gaps(readings, "g", "t", 600, partitions=5, chunk_rows=11)
     times = readings.select("g", "t").distinct()
     w = Window.partitionBy("g").orderBy("t")
     want = times.select("g", F.lag("t").over(w).alias("a"), F.col("t").alias("b")).where(
