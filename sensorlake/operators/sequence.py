@@ -8,10 +8,12 @@ all rows would hold a third of the job in one task.  Instead:
 1. rows are range-partitioned on ``(group, order...)``, so Spark's sampled
    boundaries split even a hot group across many partitions, and sorted
    within each partition;
-2. each row gets its partition's running id; per partition a count and the
+2. each row gets its partition's running id, and the tagged rows are
+   checkpointed (sampled boundaries depend on input order, so both reads
+   below must see one materialized copy); per partition a count and the
    first id are aggregated, and a running sum of the counts gives each
-   partition's offset.  That table has one row per partition, a proven bound,
-   so it is broadcast;
+   partition's offset.  That table has one row per partition, a proven
+   bound, so it is broadcast;
 3. ``offset + position`` is the row's global position.  Rows of a group are
    consecutive, so a group's rows are numbered without gaps.
 
@@ -25,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import checkpoint_root
+
 SEQ = "_seq"
 CHUNK = "_chunk"
 CHUNK_ROWS = 100_000
@@ -47,6 +51,11 @@ def sequence_within(df: DataFrame, by: str, order: list[Column], partitions: int
     keys = [F.col(by).asc_nulls_first(), *order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # The range boundaries come from a sample that depends on input row order, so two
+    # evaluations may partition differently.  The tagged rows are read twice below (counts and
+    # positions), so they are written once to the shared checkpoint folder and read from there.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))

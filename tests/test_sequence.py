@@ -88,3 +88,13 @@ def test_group_percentiles_match_exact_percentile(readings):
     for r in got.collect():
         assert r.a == pytest.approx(w[r.g][0]) and r.b == pytest.approx(w[r.g][1]) and r.c == pytest.approx(w[r.g][2])
     assert len(w) == got.count()
+
+
+def test_sequence_is_consistent_over_shuffled_input(spark, readings):
+    # aggregated input arrives in shuffle order, which varies between evaluations
+    agg = readings.groupBy("g", "t").agg(F.max("v").alias("v")).repartition(13)
+    seq = sequence_within(agg, "g", [F.col("t").asc()], partitions=9)
+    w = Window.orderBy(F.col("g").asc_nulls_first(), "t")
+    ranked = seq.withColumn("rn", F.row_number().over(w))
+    for _ in range(3):
+        assert ranked.where(F.col(SEQ) != F.col("rn")).count() == 0
