@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-"))
         root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
