@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sensorlake.operators.readings import incremental_upsert
 from sensorlake.operators.validation import dedup_readings, flag_outliers, handle_nulls, validate_schema
