@@ -39,7 +39,7 @@ def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, by: str)
     dynamic partition overwrite; the staging folder is removed afterwards.
     """
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").partitionBy(by).parquet(staging)
+    rows.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(staging)
     try:
         staged = spark.read.schema(rows.schema).parquet(staging)
         write_partitions(staged, path, by)
