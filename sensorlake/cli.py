@@ -62,6 +62,7 @@ JOBS = {
     "sensor_reporting_gaps": silver.sensor_reporting_gaps,
     "forward_fill_measures": silver.forward_fill_measures,
     "sensor_health_daily": silver.sensor_health_daily,
+    "sensor_row_shares": bronze_reports.sensor_row_shares,
     "layer_row_counts": layers.layer_row_counts,
     "sensor_readings_incremental_load": readings.sensor_readings_incremental_load,
     "sensor_readings_upsert_replace": readings.sensor_readings_upsert_replace,

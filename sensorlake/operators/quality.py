@@ -98,3 +98,16 @@ def unparseable_times(bronze: DataFrame) -> DataFrame:
     bad = bronze.where(F.col("event_time").isNotNull() & parse_time("event_time").isNull())
     return bad.groupBy("event_time").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("source_file").alias("files"))
+
+
+def row_shares(df: DataFrame, by: str, within: str) -> DataFrame:
+    """Per ``within`` value and ``by`` value: rows and their percentage of the ``within`` total.
+
+    Shows how heavily the largest sources weigh, to size salting and
+    partitioning.  Totals come from a grouped count with one row per
+    ``within`` value, broadcast onto the per-key counts.
+    """
+    counts = df.groupBy(within, by).agg(F.count(F.lit(1)).alias("rows"))
+    totals = df.groupBy(within).agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(F.broadcast(totals), within).select(
+        within, by, "rows", (F.col("rows") * 100.0 / F.col("_total")).alias("share_pct"))

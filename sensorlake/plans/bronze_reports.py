@@ -9,7 +9,7 @@ from sensorlake.operators import quality as Q
 from sensorlake.operators.approx import approx_distinct_per_group, approx_quantiles
 from sensorlake.operators.nulls import drop_incomplete, fill_constant, impute_group_mean
 from sensorlake.operators.outliers import flag_range, iqr_outliers
-from sensorlake.plans.inputs import bronze, fact
+from sensorlake.plans.inputs import bronze, fact, field_readings
 from sensorlake.plans.sql_fragments import FACT_CTE, nan_null_sql, parse_time_sql
 from sensorlake.schemas import BRONZE_BOUNDS, MEASURES
 
@@ -140,3 +140,18 @@ LATE_ARRIVALS_REPORT_SQL = f"""WITH r AS (
 SELECT source_file, arrival_time, min(event_time) AS min_event_time,
        epoch(arrival_time) - epoch(min(event_time)) AS lateness_seconds, count(*) AS late_rows
 FROM r WHERE event_time < arrival_time - INTERVAL 10 MINUTE GROUP BY source_file, arrival_time"""
+
+
+def sensor_row_shares(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per raw sensor id and their share of each raw table, heaviest sources first."""
+    ids = (bronze(spark, tables).select(F.lit("sensor_pings").alias("source"), "sensor_id")
+           .unionByName(field_readings(spark, tables).select(F.lit("field_pings").alias("source"), "sensor_id")))
+    return Q.row_shares(ids, "sensor_id", "source")
+
+
+SENSOR_ROW_SHARES_SQL = """WITH ids AS (
+  SELECT 'sensor_pings' AS source, sensor_id FROM sensor_pings
+  UNION ALL SELECT 'field_pings', sensor_id FROM field_pings)
+SELECT source, sensor_id, count(*) AS "rows",
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY source) AS share_pct
+FROM ids GROUP BY source, sensor_id"""
