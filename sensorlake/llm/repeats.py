@@ -78,10 +78,12 @@ def _cut(min_words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
-                words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+            for text, starts, copy in zip(batch.column(1), batch.column(2), batch.column(3).to_pylist()):
+                words = text.as_buffer().to_pybytes().split()
                 n_words.append(len(words))
-                if starts.is_valid:
+                if copy and len(words) >= min_words:
+                    words = []
+                elif starts.is_valid:
                     starts = starts.values.to_numpy()
                     change = np.zeros(len(words) + 1, np.int64)
                     np.add.at(change, starts, 1)
@@ -105,13 +107,27 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words.  Rows with the same id do not remove each other's passages; rows with a null id lose nothing and remove nothing.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    # Dealt by id once; both joins below read the same exchange.
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    seeds = texts.where("id is not null").mapInArrow(_seeds(min_words), f"id {kind}, anchor long")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    # A later copy of a whole text goes whole, so only the first of equal texts is searched.
+    # All joins with the texts below are on their hash and share one exchange of them.
+    firsts = texts.where("id is not null").groupBy("hash").agg(F.min("id").alias("first_id"))
+    searched = _with_first(texts, firsts).where("id = first_id")
+    seeds = searched.select("id", "text").mapInArrow(_seeds(min_words), f"id {kind}, anchor long")
     shared = seeds.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     by_text = seeds.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = texts.join(by_text, "id").select("id", "text", "anchors").mapInArrow(_windows(min_words), f"id {kind}, start int, window long")
-    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    repeats = windows.join(first, "window").where("first < id").groupBy("id").agg(F.collect_set("start").alias("starts"))
-    return texts.join(repeats, "id", "left").select("id", "text", "starts").mapInArrow(
-        _cut(min_words), f"id {kind}, n_words long, n_removed long, kept string")
+    seeded = firsts.join(by_text, F.col("first_id") == F.col("id")).select("hash", "first_id", "anchors")
+    windows = _with_first(texts, seeded).where("id = first_id").select("id", "text", "anchors").mapInArrow(
+        _windows(min_words), f"id {kind}, start int, window long")
+    lead = windows.groupBy("window").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
+    repeats = windows.join(lead, "window").where("lead < id").groupBy("id").agg(F.collect_set("start").alias("starts"))
+    found = firsts.join(repeats, F.col("first_id") == F.col("id"), "left").select("hash", "first_id", "starts")
+    return _with_first(texts, found, "left").select(
+        "id", "text", F.when(F.col("id") == F.col("first_id"), F.col("starts")).alias("starts"),
+        F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)).alias("copy"),
+    ).mapInArrow(_cut(min_words), f"id {kind}, n_words long, n_removed long, kept string")
+
+
+def _with_first(texts: DataFrame, firsts: DataFrame, how: str = "inner") -> DataFrame:
+    """Texts with what ``firsts`` says about their hash; the narrow side is hashed, so texts need no sorting."""
+    return texts.join(firsts.hint("shuffle_hash"), "hash", how)
