@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.components import saved
 from sensorlake.llm.words import SPACED, gram_hashes, owners, text_slices, word_hashes
 
 MIN_WORDS = 13
@@ -50,7 +51,8 @@ def _seeds(min_words: int):
                 # Consecutive windows mostly share their anchor.
                 new = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))[: len(text)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text[new] + row)), pa.array(anchor[new].view(np.int64))], ["id", "anchor"])
+                    [*(batch.column(i).take(pa.array(text[new] + row)) for i in (0, 2)), pa.array(anchor[new].view(np.int64))],
+                    ["id", "hash", "anchor"])
 
     return seeds
 
@@ -109,14 +111,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("hash"))
-    # A later copy of a whole text goes whole, so only the first of equal texts is searched.
-    # All joins with the texts below are on their hash and share one exchange of them.
+    # A later copy of a whole text goes whole, so only the first of equal texts is searched,
+    # and an anchor counts as shared only if different texts have it.
     firsts = texts.where("id is not null").groupBy("hash").agg(F.min("id").alias("first_id"))
-    searched = _with_first(texts, firsts).where("id = first_id")
-    seeds = searched.select("id", "text").mapInArrow(_seeds(min_words), f"id {kind}, anchor long")
-    shared = seeds.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    by_text = seeds.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    seeded = firsts.join(by_text, F.col("first_id") == F.col("id")).select("hash", "first_id", "anchors")
+    seeds = texts.where("id is not null").mapInArrow(_seeds(min_words), f"id {kind}, hash long, anchor long")
+    shared = seeds.groupBy("anchor").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most")
+    by_text = seeds.select("id", "anchor").join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    # Saved, as the search for windows reads it twice.
+    seeded = saved(firsts.join(by_text, F.col("first_id") == F.col("id")).select("hash", "first_id", "anchors"))
+    # The joins with the texts below are on their hash and share one exchange of them.
     windows = _with_first(texts, seeded).where("id = first_id").select("id", "text", "anchors").mapInArrow(
         _windows(min_words), f"id {kind}, start int, window long")
     lead = windows.groupBy("window").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
