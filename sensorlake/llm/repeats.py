@@ -23,7 +23,7 @@ from sensorlake.llm.components import saved
 from sensorlake.llm.words import SPACED, gram_hashes, owners, text_slices, word_hashes
 
 MIN_WORDS = 13
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 4
 
 
 def _anchors(words: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
