@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import decontamination, jobs, mixing, pseudonyms, quality, simhash
+from sensorlake.llm.samples import with_labels
 from sensorlake.session import scratch_path, table_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality model, learned from all labels, rates one half or better."""
-    labels = spark.read.parquet(table_path(tables, "labels")).select("doc_id", "quality")
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(tables, "labels"))
+    model = quality.fit_quality(with_labels(docs.select("doc_id", "text"), labels, "quality", quality.FIT_ROWS))
     return quality.score_quality(docs, model, score_col="_quality").where("_quality >= 0.5").drop("_quality")
 
 

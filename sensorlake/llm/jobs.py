@@ -17,6 +17,7 @@ from sensorlake.llm import (
     toxicity,
     vectors,
 )
+from sensorlake.llm.samples import with_labels
 from sensorlake.session import table_path
 
 #: Curated url rules: verdict, and host with path.
@@ -44,8 +45,9 @@ def _split(column: str, parts: int, held_out: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % parts == held_out
 
 
-def _labelled(docs: DataFrame, spark: SparkSession, tables: str, label: str) -> DataFrame:
-    return docs.join(_table(spark, tables, "labels").select("doc_id", label), "doc_id")
+def _learned_from(spark: SparkSession, tables: str, label: str, held_out: Column, max_rows: int) -> DataFrame:
+    labels = _table(spark, tables, "labels").where(~held_out)
+    return with_labels(_table(spark, tables, "documents").select("doc_id", "text"), labels, label, max_rows)
 
 
 def _scored(docs: DataFrame) -> DataFrame:
@@ -83,15 +85,17 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, learned from four fifths of the labelled ones."""
-    docs = _table(spark, tables, "documents").select("doc_id", "text").withColumn("held_out", _split("doc_id", 5, 0))
-    model = toxicity.fit_toxicity(_labelled(docs.where("not held_out"), spark, tables, "toxic"))
+    held_out = _split("doc_id", 5, 0)
+    docs = _table(spark, tables, "documents").select("doc_id", "text").withColumn("held_out", held_out)
+    model = toxicity.fit_toxicity(_learned_from(spark, tables, "toxic", held_out, toxicity.FIT_ROWS))
     return _scored(toxicity.score_toxicity(docs, model))
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality, learned from two thirds of the labelled ones."""
-    docs = _table(spark, tables, "documents").select("doc_id", "text").withColumn("held_out", _split("doc_id", 3, 1))
-    model = quality.fit_quality(_labelled(docs.where("not held_out"), spark, tables, "quality"))
+    held_out = _split("doc_id", 3, 1)
+    docs = _table(spark, tables, "documents").select("doc_id", "text").withColumn("held_out", held_out)
+    model = quality.fit_quality(_learned_from(spark, tables, "quality", held_out, quality.FIT_ROWS))
     return _scored(quality.score_quality(docs, model))
 
 

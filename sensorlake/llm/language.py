@@ -100,8 +100,9 @@ def fit_languages(texts: DataFrame, text_col: str = "text", language_col: str =
     rows = texts.select(F.col(language_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     places = 1 << 30
-    shares = rows.groupBy("lang").agg(F.least(F.lit(1.0), max_rows / F.count("*")).alias("share"))
-    sample = rows.join(shares, "lang")
+    shares = saved(rows.groupBy("lang").agg(F.least(F.lit(1.0), max_rows / F.count("*")).alias("share")))
+    # Without a broadcast, whole languages of texts would move to a task each.
+    sample = rows.join(F.broadcast(shares) if shares.count() <= 100_000 else shares, "lang")
     sample = sample.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(places)) < F.col("share") * places)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
