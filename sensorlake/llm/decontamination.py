@@ -61,7 +61,7 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
                 joined = np.frombuffer(b" ".join(words), np.uint8)
                 hashes, _, place, _ = _shingles(np.array([0, len(joined)]), joined, singles=n == 1)
                 order = np.argsort(place, kind="stable")
-                hashes = hashes[order].view(np.int64)
+                hashes = (hashes[-len(words) :] if n == 1 else hashes[order]).view(np.int64)
                 each = max(1, n - 1)
                 starts = np.arange(len(words) - n + 1)
                 texts = [b" ".join(words[s : s + n]).decode() for s in starts]

@@ -2,8 +2,8 @@
 
 Pages under a rule have a known outcome.  Their share of blocked pages is
 a beta-binomial estimate at three levels: a host is shrunk towards its
-registered domain, the domain towards its suffix and the suffix towards all
-pages.  How strongly is taken from the data: the more the hosts of a domain
+registered domain, the domain towards its suffix and the suffix towards the
+average suffix.  How strongly is taken from the data: the more the hosts of a domain
 differ, the weaker the pull.  A page without a rule is blocked only if the lower
 bound of its host's estimate is above a threshold, so little evidence
 never blocks.
@@ -83,10 +83,9 @@ def host_reputations(
     )
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
-    total = suffixes.agg(*sums).first()
-    # One page of each outcome keeps the overall share away from 0 and 1.
-    known = (total.pages or 0) + 2
-    level = suffixes.withColumn("prior", F.lit(((total.blocked or 0) + 1) / known)).withColumn("known", F.lit(float(known)))
+    # Every suffix counts alike here, so one busy host can't speak for suffixes nobody has seen.
+    known = suffixes.where("pages > 0").agg(F.count("*").alias("n"), F.coalesce(F.sum(F.col("blocked") / F.col("pages")), F.lit(0.0)).alias("rates")).first()
+    level = suffixes.withColumn("prior", F.lit((known.rates + 1) / (known.n + 2))).withColumn("known", F.lit(known.n + 2.0))
 
     def estimate(level: DataFrame) -> tuple[Column, Column]:
         """The level's share of blocked pages, and the pages' worth of evidence behind it."""
