@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 # Landing file names carry their arrival stamp: sensor_ping_<yyyyMMdd>_<HHmmss>_<micros>.json
 LANDING_NAME_PATTERN = r"^sensor_ping_(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})_(\d{6})\.json$"
 
+WHOLE_DATE = r"^\d{4}-\d{2}-\d{2}"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_time(text: str | Column) -> Column:
-    """Parse reading-time text to a UTC timestamp; NULL when it does not parse."""
-    return F.trim(_col(text)).try_cast("timestamp")
+    """Parse reading-time text to a UTC timestamp; NULL when it does not parse.
+
+    Text without a whole date is not a reading time; the cast alone would read
+    ``14:10`` as that time today.
+    """
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(WHOLE_DATE), trimmed.try_cast("timestamp"))
 
 
 def strict_time(text: str | Column) -> Column:
