@@ -111,3 +111,23 @@ def row_shares(df: DataFrame, by: str, within: str) -> DataFrame:
     totals = df.groupBy(within).agg(F.count(F.lit(1)).alias("_total"))
     return counts.join(F.broadcast(totals), within).select(
         within, by, "rows", (F.col("rows") * 100.0 / F.col("_total")).alias("share_pct"))
+
+
+def duplicate_summary(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: rows, keys on more than one row, rows beyond the first of each key, and exact copies among them."""
+    rest = [c for c in df.columns if c not in keys]
+    per_row = df.groupBy(*keys, *rest).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+    return per_key.agg(
+        total(F.col("_rows"), "row_count"), F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
+        total(F.col("_rows") - 1, "surplus_rows"), total(F.col("_rows") - F.col("_distinct"), "exact_copies"))
+
+
+def batch_shares(df: DataFrame, batch: str) -> DataFrame:
+    """Per batch: its rows, their share of all rows in percent, and its repeated rows."""
+    rest = [c for c in df.columns if c != batch]
+    total = df.count()
+    per_row = df.groupBy(batch, *rest).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy(batch).agg(F.sum("_n").alias("row_count"), F.sum(F.col("_n") - 1).alias("repeated_rows")).select(
+        batch, "row_count", (F.col("row_count") * 100.0 / max(total, 1)).alias("share_percent"), "repeated_rows")

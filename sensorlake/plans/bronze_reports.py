@@ -155,3 +155,8 @@ SENSOR_ROW_SHARES_SQL = """WITH ids AS (
 SELECT source, sensor_id, count(*) AS "rows",
        count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY source) AS share_pct
 FROM ids GROUP BY source, sensor_id"""
+
+
+def file_row_shares(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per landing file and their share of bronze, to spot oversized or repeatedly ingested batches."""
+    return Q.batch_shares(bronze(spark, tables), "source_file")
