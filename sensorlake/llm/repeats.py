@@ -23,7 +23,7 @@ from sensorlake.llm.components import saved
 from sensorlake.llm.words import SPACED, gram_hashes, owners, text_slices, word_hashes
 
 MIN_WORDS = 13
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 5
 
 
 def _anchors(words: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +122,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # The joins with the texts below are on their hash and share one exchange of them.
     windows = _with_first(texts, seeded).where("id = first_id").select("id", "text", "anchors").mapInArrow(
         _windows(min_words), f"id {kind}, start int, window long")
-    lead = windows.groupBy("window").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
+    lead = windows.groupBy("window").agg(F.min("id").alias("lead"))
     repeats = windows.join(lead, "window").where("lead < id").groupBy("id").agg(F.collect_set("start").alias("starts"))
     found = firsts.join(repeats, F.col("first_id") == F.col("id"), "left").select("hash", "first_id", "starts")
     return _with_first(texts, found, "left").select(
