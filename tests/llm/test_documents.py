@@ -170,6 +170,13 @@ def test_repeats_of_rows_without_an_id_or_with_the_same_id_stay(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark):
+    passage, other = " ".join(f"p{i}" for i in range(15)), " ".join(f"a{i}" for i in range(40))
+    rows = [(1, passage), (5, f"{other} {passage}"), (5, "too short"), (5, f"x y {passage} z"), (5, other)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.kept) for r in found) == [(1, passage), (5, other), (5, other), (5, "too short"), (5, "x y z")]
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randrange(1, 60), rng.choice(["a", "a", "a", "b", "c", "D", None])) for i in range(3000)]
