@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sensorlake.llm.components import saved
 from sensorlake.llm.words import SPACED, gram_hashes, owners, text_slices, word_hashes
@@ -69,10 +70,11 @@ def _windows(min_words: int):
                 # Anchors are looked up together with their text.
                 salt = np.uint64(0x9E3779B97F4A7C15)
                 hit = np.isin(anchor + text.astype(np.uint64) * salt, wanted + owner.astype(np.uint64) * salt)
+                at = pa.array(text[hit] + row)
+                which = batch.column(3).take(at).to_numpy(zero_copy_only=False).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).take(pa.array(text[hit] + row)) for i in (3, 0)),
-                     pa.array(start[hit].astype(np.int32)), pa.array(window[hit].view(np.int64))],
-                    ["which", "id", "start", "window"])
+                    [batch.column(0).take(at), pa.array(which << 32 | start[hit]), pa.array(window[hit].view(np.int64))],
+                    ["id", "place", "window"])
 
     return windows
 
@@ -115,10 +117,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A later copy of a whole text goes whole, so only the first of equal texts is searched,
     # and an anchor counts as shared only if different texts have it.
     firsts = saved(texts.where("id is not null").groupBy("hash").agg(F.min("id").alias("first_id")))
-    # Different texts under one id are told apart by ``which``; it is zero for all others.
-    several = firsts.groupBy("first_id").count().where("count > 1").select("first_id", F.lit(True).alias("several"))
-    firsts = firsts.join(several, "first_id", "left").select(
-        "hash", "first_id", F.when(F.col("several"), F.col("hash")).otherwise(F.lit(0).cast("long")).alias("which"))
+    # Different texts under one id are numbered to tell them apart; ``which`` is zero for all others.
+    several = firsts.groupBy("first_id").count().where("count > 1").select("first_id")
+    numbered = firsts.join(several, "first_id").select(
+        "hash", (F.row_number().over(Window.partitionBy("first_id").orderBy("hash")) - 1).alias("which"))
+    firsts = firsts.join(numbered, "hash", "left").select("hash", "first_id", F.coalesce("which", F.lit(0)).alias("which"))
     seeds = texts.where("id is not null").mapInArrow(_seeds(min_words), f"id {kind}, hash long, anchor long")
     shared = seeds.groupBy("anchor").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most")
     by_text = seeds.select("id", "anchor").join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
@@ -126,10 +129,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     seeded = saved(firsts.join(by_text, F.col("first_id") == F.col("id")).select("hash", "first_id", "which", "anchors"))
     # The joins with the texts below are on their hash and share one exchange of them.
     windows = _with_first(texts, seeded).where("id = first_id").select("id", "text", "anchors", "which").mapInArrow(
-        _windows(min_words), f"which long, id {kind}, start int, window long")
+        _windows(min_words), f"id {kind}, place long, window long")
     lead = windows.groupBy("window").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
-    repeats = windows.join(lead, "window").where("lead < id").groupBy("id", "which").agg(F.collect_set("start").alias("starts"))
-    found = firsts.join(repeats.withColumnRenamed("id", "first_id"), ["first_id", "which"], "left").select("hash", "first_id", "starts")
+    repeats = windows.join(lead, "window").where("lead < id").groupBy(
+        F.col("id").alias("first_id"), F.shiftright("place", 32).cast("int").alias("which"),
+    ).agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts"))
+    found = firsts.join(repeats, ["first_id", "which"], "left").select("hash", "first_id", "starts")
     return _with_first(texts, found, "left").select(
         "id", "text", F.when(F.col("id") == F.col("first_id"), F.col("starts")).alias("starts"),
         F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)).alias("copy"),
