@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.cleaning import nan_to_null
-from sensorlake.operators.sequence import SEQ, sequence_within
+from sensorlake.operators.sequence import SEQ, running_total
 from sensorlake.schemas import BRONZE_BOUNDS
 
 
@@ -25,23 +25,21 @@ def group_percentiles(df: DataFrame, measure: str, by: str, fractions: list[floa
     """Exact percentiles per group, interpolating linearly between sorted values.
 
     On a group's ``n`` values sorted ascending and numbered from 0, the
-    ``p``-th percentile sits at position ``p * (n - 1)``.  Values are numbered
-    within their group without a per-group task (:func:`sequence_within`);
-    only the two values around each position are then fetched.
+    ``p``-th percentile sits at position ``p * (n - 1)``.  Equal values are counted
+    first, so only distinct ones are ordered, and those without a per-group
+    task (:func:`running_total`): neither many rows nor many equal values of one group meet in one task.
     """
-    vals = df.select(by, measure).where(F.col(measure).isNotNull())
-    seq = sequence_within(vals, by, [F.col(measure).asc()], partitions)
-    groups = seq.groupBy(by).agg(F.count(F.lit(1)).alias("_n"), F.min(SEQ).alias("_g0"))
-    targets = groups.select(by, "_g0", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("q"), (F.lit(p) * (F.col("_n") - 1)).alias("h")) for i, p in enumerate(fractions)
-    ])).alias("t")).select(by, "_g0", "t.q", "t.h")
-    ends = targets.select(by, "q", "h", F.explode(F.array_distinct(F.array(
-        F.col("_g0") + F.floor("h"), F.col("_g0") + F.ceil("h")))).alias(SEQ))
-    picked = ends.join(seq, [by, SEQ]).groupBy(by, "q", "h").agg(
-        F.min(measure).alias("_lo"), F.max(measure).alias("_hi"))
-    value = F.col("_lo") + (F.col("h") - F.floor("h")) * (F.col("_hi") - F.col("_lo"))
-    return picked.groupBy(by).agg(*[
-        F.max(F.when(F.col("q") == i, value)).alias(name) for i, name in enumerate(names)])
+    counts = df.where(F.col(measure).isNotNull()).groupBy(by, measure).agg(F.count(F.lit(1)).alias("_n"))
+    seq = running_total(counts, by, [F.col(measure).asc()], "_n", partitions)
+    first = F.col(SEQ) - F.col("_n")
+    groups = seq.groupBy(by).agg(F.sum("_n").alias("_size"), F.min(first).alias("_before"))
+    start, end = first - F.col("_before"), F.col(SEQ) - F.col("_before")
+    percentiles = []
+    for p, name in zip(fractions, names):
+        place = F.lit(p) * (F.col("_size") - 1)
+        low, high = (F.max(F.when((start <= at) & (at < end), F.col(measure))) for at in (F.floor(place), F.ceil(place)))
+        percentiles.append((low + F.max(place - F.floor(place)) * (high - low)).alias(name))
+    return seq.join(groups, by).groupBy(by).agg(*percentiles)
 
 
 def group_quartiles(df: DataFrame, measure: str, by: str) -> DataFrame:

@@ -47,22 +47,42 @@ def sequence_within(df: DataFrame, by: str, order: list[Column], partitions: int
     every column that matters downstream; rows equal in all of ``order`` get
     consecutive positions in an unspecified order.
     """
-    n = partitions or _parallelism(df)
+    tagged = _ranged(df, by, order, partitions)
+    parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
+    # one row per partition: a proven bound, so the offsets are broadcast
+    joined = tagged.join(F.broadcast(_offsets(parts)), "_pid")
+    return joined.withColumn(SEQ, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).drop(
+        "_pid", "_mid", "_offset", "_first")
+
+
+def running_total(df: DataFrame, by: str, order: list[Column], amount: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_seq``: the sum of ``amount`` over all rows up to this one in the order ``(by, order...)``.
+
+    For rows that stand for ``amount`` equal rows each, this is the position of the last of them.
+    """
+    tagged = _ranged(df, by, order, partitions)
+    parts = tagged.groupBy("_pid").agg(F.sum(amount).alias("_size"), F.min("_mid").alias("_first"))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    summed = tagged.withColumn("_within", F.sum(amount).over(within))
+    return summed.join(F.broadcast(_offsets(parts)), "_pid").withColumn(SEQ, F.col("_offset") + F.col("_within")).drop(
+        "_pid", "_mid", "_offset", "_first", "_within")
+
+
+def _ranged(df: DataFrame, by: str, order: list[Column], partitions: int | None) -> DataFrame:
+    """The rows in sorted ranges, with their partition (``_pid``) and place in it (``_mid``)."""
     keys = [F.col(by).asc_nulls_first(), *order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions or _parallelism(df), *keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     # The range boundaries come from a sample that depends on input row order, so two
-    # evaluations may partition differently.  The tagged rows are read twice below (counts and
+    # evaluations may partition differently.  The tagged rows are read twice (sizes and
     # positions), so they are written once to the shared checkpoint folder and read from there.
     checkpoint_root(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
-    parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    return tagged.checkpoint(eager=True)
+
+
+def _offsets(parts: DataFrame) -> DataFrame:
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    # one row per partition: a proven bound, so the offsets are broadcast
-    joined = tagged.join(F.broadcast(offsets), "_pid")
-    return joined.withColumn(SEQ, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).drop(
-        "_pid", "_mid", "_offset", "_first")
+    return parts.select("_pid", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
 
 
 def with_chunks(seq: DataFrame, overlap: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

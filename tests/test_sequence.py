@@ -98,3 +98,12 @@ def test_sequence_is_consistent_over_shuffled_input(spark, readings):
     ranked = seq.withColumn("rn", F.row_number().over(w))
     for _ in range(3):
         assert ranked.where(F.col(SEQ) != F.col("rn")).count() == 0
+
+
+def test_quartiles_of_mostly_equal_values_are_exact(spark):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 3 == 0, "b").otherwise("a").alias("g"),
+        F.when(F.col("id") % 10 < 7, 0.0).otherwise((F.col("id") % 101).cast("double")).alias("v"))
+    got = group_percentiles(rows, "v", "g", [0.25, 0.75, 0.9], ["q1", "q3", "p90"], partitions=5)
+    want = rows.groupBy("g").agg(*(F.percentile("v", p) for p in (0.25, 0.75, 0.9)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
