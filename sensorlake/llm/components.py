@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.session import checkpoint_root
@@ -17,6 +17,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def row_key(id_: Column, text: Column) -> Column:
+    """What tells rows apart when different texts share an id; ordered by id, null ids last."""
+    return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), F.xxhash64(text.cast("string")).alias("digest"))
+
+
 def _pointed_to_least(edges: DataFrame, keep_center: bool) -> DataFrame:
     """Point all neighbours ``b`` of each node ``a`` at the least of them and ``a``."""
     least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import least_ids, saved
+from sensorlake.llm.components import least_ids, row_key, saved
 from sensorlake.llm.runs import grouped_in_parts, whole_runs
 
 SHINGLE_WORDS = 4
@@ -205,13 +205,14 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with the least id stays.
 
-    Of rows that repeat the least id, one stays.  Rows whose group has only
-    null ids all stay.
+    Null ids come last.  Different texts under one id are different rows; of
+    rows that repeat both id and text, one stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = found.where("id != component_id or (id is null and component_id is not null)").select("id").distinct()
-    repeated = found.where("id = component_id").groupBy("id").count().where("count > 1").select("id")
-    same = F.col(f"kept.{id_col}").eqNullSafe(F.col("gone.id"))
-    rest = docs.alias("kept").join(saved(dropped.union(repeated)).alias("gone"), same, "left_anti")
-    again = docs.join(repeated.withColumnRenamed("id", id_col), id_col, "left_semi").dropDuplicates([id_col])
+    keyed = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    found = near_duplicates(keyed, "key", "text", shingle_words, max_bits)
+    dropped = found.where("id != component_id").select("id").distinct()
+    repeated = saved(found.where("id = component_id").groupBy("id").count().where("count > 1").select("id"))
+    same = row_key(F.col(f"d.{id_col}"), F.col(f"d.{text_col}")) == F.col("gone.id")
+    rest = docs.alias("d").join(saved(dropped.union(repeated)).alias("gone"), same, "left_anti")
+    again = docs.alias("d").join(repeated.alias("gone"), same, "left_semi").dropDuplicates([id_col, text_col])
     return rest.unionByName(again)

@@ -118,6 +118,17 @@ def test_near_duplicates_keep_rows_and_one_document_of_each_group(spark, docs, r
     assert simhash.keep_one(docs.limit(0)).count() == 0
 
 
+def test_filters_judge_different_texts_under_one_id_apart(spark):
+    words = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, words("a")), (2, words("a")), (2, words("b")), (None, words("c")), (None, words("c")), (None, words("d")), (3, words("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("k")).withColumn("id", F.lit("i"))
+    kept = sorted((str(r.doc_id), r.text[0]) for r in simhash.keep_one(docs).collect())
+    assert kept == [("1", "a"), ("2", "b"), ("3", "d"), ("None", "c")]
+    items = spark.createDataFrame([(1, words("b", 12)), (2, words("d", 12))], "item_id long, text string")
+    left = sorted((str(r.doc_id), r.text[0]) for r in decontamination.without_contaminated(docs, items).collect())
+    assert left == [("1", "a"), ("2", "a"), ("None", "c"), ("None", "c")]
+
+
 @pytest.mark.parametrize("window", [1, 3, 10])
 def test_benchmark_hits_match_brute_force(spark, docs, rows, window):
     items = [(1, "Word"), (2, None), (3, "!"), (4, "b a"), (5, "same same"), (6, "same " * 12), (None, "a b")]
