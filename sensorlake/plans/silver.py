@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import silver as S
@@ -23,6 +23,7 @@ from sensorlake.operators.trends import (
 from sensorlake.operators.windows import sensor_window_agg, sliding_summary
 from sensorlake.plans.inputs import bronze, field_readings
 from sensorlake.session import scratch_path, table_path, use_utc
+from sensorlake.sources.stores import staged, write_partitions
 from sensorlake.schemas import CANONICAL_COLUMNS, CANONICAL_MEASURES, CANONICAL_SCHEMA
 from sensorlake.plans import sql_fragments as Q
 
@@ -191,7 +192,6 @@ def save_silver(clean: DataFrame, path: str, fmt: str = "parquet") -> None:
     empty field) for consumers that take text files.
     """
     from sensorlake.sources.exports import CSV_WRITE_OPTIONS
-    from sensorlake.sources.stores import write_partitions
 
     rows = clean.withColumn("reading_day", F.to_date("event_time"))
     if fmt == "parquet":
@@ -355,17 +355,14 @@ def build_silver(spark: SparkSession, bronze_path: str, field_path: str, silver_
     removed copies.
     """
     use_utc(spark)
-    raw_obs, rej_obs, clean_obs = Observation("raw"), Observation("rejected"), Observation("clean")
-    # validated once, feeding both the silver and the quarantine writes
-    checked = S.validated(spark.read.parquet(bronze_path), spark.read.parquet(field_path)).persist()
-    try:
-        clean = S.silver_with_source(checked.observe(raw_obs, F.count(F.lit(1)).alias("n"))).drop("source")
-        save_silver(clean.observe(clean_obs, F.count(F.lit(1)).alias("n")), silver_path)
-        S.rejected_rows(checked).observe(rej_obs, F.count(F.lit(1)).alias("n")).write.mode(
-            "overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    raw, rejected, silver = int(raw_obs.get["n"]), int(rej_obs.get.get("n", 0)), int(clean_obs.get.get("n", 0))
+    # Validated once, feeding both the silver and the quarantine writes; staged rows are counted from file metadata.
+    with staged(S.validated(spark.read.parquet(bronze_path), spark.read.parquet(field_path)), "validated") as checked:
+        raw = checked.count()
+        with staged(S.silver_with_source(checked).drop("source"), "silver") as clean:
+            save_silver(clean, silver_path)
+            silver = clean.count()
+        S.rejected_rows(checked).write.mode("overwrite").parquet(quarantine_path)
+    rejected = spark.read.parquet(quarantine_path).count()
     return SilverReport({"raw": raw, "silver": silver, "rejected": rejected,
                          "removed_copies": raw - silver - rejected})
 

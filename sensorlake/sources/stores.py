@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensorlake.session import scratch_path
 from sensorlake.sources.files import delete_own, path_exists
 
 
+@contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The rows, computed once into a shared folder of their own for several readers; removed at the end."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        delete_own(spark, path)
+
+
 def write_partitions(df: DataFrame, path: str, by: str) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 

@@ -139,3 +139,17 @@ def test_landing_batches_are_written_once_and_retries_accepted(spark, tmp):
     other = spark.createDataFrame([("f2.json", "{}")], "file_name string, line string")
     with pytest.raises(Exception):
         write_landing_batches(other, folder).collect()
+
+
+def test_a_landing_path_without_scheme_is_on_the_default_file_system(spark, tmp):
+    from sensorlake.sources.files import qualified
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    old = conf.get("fs.defaultFS")
+    assert qualified(spark, tmp) == f"file:{tmp}"
+    try:
+        conf.set("fs.defaultFS", "viewfs://landing/")
+        conf.set("fs.viewfs.mounttable.landing.link./data", f"file:{tmp}")
+        assert qualified(spark, "/data/in") == "viewfs://landing/data/in"
+    finally:
+        conf.set("fs.defaultFS", old)

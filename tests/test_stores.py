@@ -151,3 +151,15 @@ def test_silver_can_be_stored_as_csv(spark, tmp):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, clean.collect()), key=repr)
     assert [n for n in sorted(os.listdir(path)) if n.startswith("reading_day=")] == [
         "reading_day=2026-05-01", "reading_day=2026-05-02"]
+
+
+def test_silver_of_empty_or_wholly_rejected_tables_is_empty(spark, tmp):
+    from sensorlake.plans.silver import build_silver
+    from sensorlake.schemas import FIELD_SCHEMA, PING_SCHEMA
+
+    spark.createDataFrame([], FIELD_SCHEMA).write.parquet(f"{tmp}/field")
+    nameless = tuple(None for _ in PING_SCHEMA.fields)
+    for name, rows in (("none", []), ("rejected", [nameless, nameless])):
+        spark.createDataFrame(rows, PING_SCHEMA).write.parquet(f"{tmp}/{name}")
+        report = build_silver(spark, f"{tmp}/{name}", f"{tmp}/field", f"{tmp}/{name}_silver", f"{tmp}/{name}_quarantine")
+        assert report.counts == {"raw": len(rows), "silver": 0, "rejected": len(rows), "removed_copies": 0}
