@@ -1,6 +1,7 @@
 """URL filter: curated rules, and host reputations learned from what the rules decide.
 
-Pages under a rule have a known outcome.  Their share of blocked pages is
+A page that a rule blocks is a bad outcome of its host, every other page a good one: rules
+mostly name what is bad, so pages that none of them touches speak for the host.  The share of blocked pages is
 a beta-binomial estimate at three levels: a host is shrunk towards its
 registered domain, the domain towards its suffix and the suffix towards the
 average suffix.  How strongly is taken from the data: the more the hosts of a domain
@@ -54,7 +55,7 @@ def _strength(children: DataFrame, mean: str) -> float:
     spread = F.sum(n * (share - p) ** 2)
     chance = F.sum(p * (1 - p))
     whole = F.sum(n * p * (1 - p))
-    row = children.where(n > 0).agg(spread.alias("spread"), chance.alias("chance"), whole.alias("whole")).first()
+    row = children.agg(spread.alias("spread"), chance.alias("chance"), whole.alias("whole")).first()
     if not row.whole:
         return STRENGTH[1]
     # The expected spread is chance + (whole - chance) / (strength + 1).
@@ -67,7 +68,7 @@ def host_reputations(
 ) -> DataFrame:
     """``(host, block_rate, block_rate_low)`` for every host of ``pages(host, verdict)``.
 
-    A null verdict is a page without a known outcome.  The registered domain is
+    All pages but those with the verdict ``block`` count as good.  The registered domain is
     the suffix and one label before it; the suffix is the last label, or one of
     ``long_suffixes`` such as ``co.uk``.
     """
@@ -78,13 +79,13 @@ def host_reputations(
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
     sums = [F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked")]
     hosts = saved(
-        pages.groupBy("host").agg(F.count("verdict").alias("pages"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+        pages.groupBy("host").agg(F.count("*").alias("pages"), F.count_if(F.col("verdict") == "block").alias("blocked"))
         .withColumn("suffix", last(longest)).withColumn("domain", last(longest + 1))
     )
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     # Every suffix counts alike here, so one busy host can't speak for suffixes nobody has seen.
-    known = suffixes.where("pages > 0").agg(F.count("*").alias("n"), F.coalesce(F.sum(F.col("blocked") / F.col("pages")), F.lit(0.0)).alias("rates")).first()
+    known = suffixes.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.col("blocked") / F.col("pages")), F.lit(0.0)).alias("rates")).first()
     level = suffixes.withColumn("prior", F.lit((known.rates + 1) / (known.n + 2))).withColumn("known", F.lit(known.n + 2.0))
 
     def estimate(level: DataFrame) -> tuple[Column, Column]:

@@ -120,6 +120,13 @@ def test_urls_follow_the_longest_rule_and_then_the_host(spark):
     assert host_reputation.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_pages_beside_blocked_ones_of_their_host_stay_allowed(spark):
+    urls = [f"http://www.site{i % 3}.net/{part}/{i}" for i in range(300) for part in ("en", "de", "fr")] + ["http://other.net/"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    judged = host_reputation.judge_urls(pages, [("block", "net/fr/")])
+    assert {(r.path[:4], r.verdict) for r in judged.collect()} == {("/en/", "allow"), ("/de/", "allow"), ("/fr/", "block"), ("/", "allow")}
+
+
 @pytest.mark.parametrize("group_rows", [2_000, 15])
 def test_near_vectors_match_brute_force(spark, group_rows):
     rng = np.random.default_rng(3)
