@@ -25,19 +25,24 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 #: What may hold personal data.  Each kind starts at a boundary and is bounded
 #: in length, so scanning stays linear in the text.
-PATTERN = re.compile(
-    r"""
-      (?<![\w.%+-])(?P<mail>[A-Za-z0-9][\w.%+-]{0,63})@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])
-    | (?<![\w.])(?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
-    | (?<![\w.:/-])(?P<day>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![\w/-]|[.][0-9])
-    | (?<![\w.])(?P<ip>[0-9]{1,3}(?:[.][0-9]{1,3}){3})(?!\w|[.][0-9])
-    | (?<![\w.-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])
-    | (?<![\w.+-])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w-])
-    | (?<![\w.])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}
-                        |(?:\([0-9]{3}\)[ ]?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?![\w-])
-    """,
-    re.VERBOSE | re.ASCII,
-)
+KINDS = {
+    "mail": r"(?<![\w.%+-])(?P<mail>[A-Za-z0-9][\w.%+-]{0,63})@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
+    "iban": r"(?<![\w.])(?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)",
+    "day": r"""(?<![\w.:/-])(?P<day>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})
+               (?![\w/-]|[.][0-9])""",
+    "ip": r"(?<![\w.])(?P<ip>[0-9]{1,3}(?:[.][0-9]{1,3}){3})(?!\w|[.][0-9])",
+    "ssn": r"(?<![\w.-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
+    # Before cards, as a phone number and the number after it have as many digits as a card.
+    "phone": r"""(?<![\w.])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}
+                 |(?:\([0-9]{3}\)[ ]?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?![\w-])""",
+    "card": r"(?<![\w.+-])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w-])",
+}
+ALONE = {kind: re.compile(pattern, re.VERBOSE | re.ASCII) for kind, pattern in KINDS.items()}
+PATTERN = re.compile("|".join(KINDS.values()), re.VERBOSE | re.ASCII)
+
+#: How cards are printed.  A part of a longer row of numbers is a card only if
+#: grouped so, or else any table of small numbers would hold some.
+CARD_GROUPS = re.compile(r"[0-9]{4,}(?:[ -][0-9]{3,})*")
 
 #: Long stretches in which nothing can match, as every kind has a digit or an
 #: at sign; what is near one (a mail name before, a mail domain after) is kept.
@@ -111,7 +116,11 @@ def _refill(text: str, digits: Sequence[int], start: int = 0) -> str:
 
 
 class Pseudonyms:
-    """Finds personal data in texts and replaces it; ``back`` reverses that under the same key."""
+    """Finds personal data in texts and replaces it; ``back`` reverses that under the same key.
+
+    Where a value stands in one row with other numbers that don't belong to it or are
+    replaced too, the way back may in rare cases take a longer number for the value.
+    """
 
     def __init__(self, key: bytes, back: bool = False) -> None:
         if not key:
@@ -123,27 +132,49 @@ class Pseudonyms:
         """The text with pseudonyms, and how many of each kind."""
         counts: dict[str, int] = {}
 
-        def one(match: re.Match) -> str:
-            kind = match.lastgroup
-            found = match[kind]
-            new = getattr(self, f"_{kind}")(found, self.by_kind[kind])
-            if new is None:
-                return match[0]
-            counts[kind] = counts.get(kind, 0) + 1
-            return new + match[0][len(found):]
-
         out = []
-        done = start = 0
+        done = start = failed = 0
         for end, resume in [*(m.span() for m in CALM.finditer(text)), (len(text), 0)]:
             # The text up to a calm stretch, and a little more on either side.
             until = min(len(text), end + AFTER)
             if end > start:
-                for match in PATTERN.finditer(text, max(done, start - BEFORE), until):
-                    out += text[done : match.start()], one(match)
-                    done = match.end()
+                at = max(done, start - BEFORE)
+                while match := PATTERN.search(text, at, until):
+                    if found := self._valid(match, match.start() < failed):
+                        kind, new, at = found
+                        counts[kind] = counts.get(kind, 0) + 1
+                        out += text[done : match.start()], new
+                        done = at
+                    else:
+                        # What failed as a whole may still hold a value further on.
+                        failed = failed if match.start() < failed else match.end()
+                        at = match.start() + 1
             start = resume
         return "".join([*out, text[done:]]), counts
 
+    def _valid(self, match: re.Match, within_failed: bool) -> tuple[str, str, int] | None:
+        """Kind, pseudonym and end of the value at the start of ``match``.
+
+        If the longest candidate fails its check, its shorter ends at spaces are
+        tried, then the other kinds.
+        """
+        kinds = list(KINDS)
+        for kind in kinds[kinds.index(match.lastgroup):]:
+            first = kind == match.lastgroup
+            here = match if first else ALONE[kind].match(match.string, match.start(), match.endpos)
+            if not here:
+                continue
+            found, failed = here[kind], []
+            for end in [len(found), *(i for i in reversed(range(len(found))) if found[i] == " ")]:
+                whole = first and end == len(found) and not within_failed
+                if kind == "card" and not whole and not CARD_GROUPS.fullmatch(found[:end]):
+                    continue
+                new = getattr(self, f"_{kind}")(found[:end], self.by_kind[kind], *([[found[end:e] for e in failed]] if failed else []))
+                if new is not None:
+                    return kind, new + here[0][len(found):], here.end() - len(found) + end
+                failed.append(end)
+        return None
+
     def _mail(self, text: str, permute: Permutation) -> str:
         """Letters stay letters and digits digits; the provider's domain is kept."""
         kinds = [("0", 10) if c.isdigit() else ("a", 26) if c.islower() else ("A", 26) for c in text if c.isalnum()]
@@ -152,17 +183,23 @@ class Pseudonyms:
         bases = iter(kinds)
         return "".join(chr(ord(next(bases)[0]) + next(new)) if c.isalnum() else c for c in text)
 
-    def _iban(self, text: str, permute: Permutation) -> str | None:
-        """The account's digits change, and with them the check digits; country and bank letters stay."""
+    def _iban(self, text: str, permute: Permutation, rests: Sequence[str] = ()) -> str | None:
+        """The account's digits change, and with them the check digits; country and bank letters stay.
+
+        With none of ``rests``, which follow the text, does the pseudonym make an account, so it is read back alike.
+        """
         plain = text.replace(" ", "")
-        if not 15 <= len(plain) <= 34 or iban_check(plain) != 1:
-            return None
+        valid = lambda x: 15 <= len(x) <= 34 and iban_check(x) == 1
         old = [int(c) for c in plain[4:] if c.isdigit()]
-        if not old:
+        if not valid(plain) or not old:
             return None
-        body = _refill(plain[4:], permute.once(old, [10] * len(old), self.back))
-        check = 98 - iban_check(f"{plain[:2]}00{body}")
-        new = iter(f"{plain[:2]}{check:02d}{body}")
+
+        def written(digits: list[int]) -> str:
+            body = _refill(plain[4:], digits)
+            return f"{plain[:2]}{98 - iban_check(f'{plain[:2]}00{body}'):02d}{body}"
+
+        alone = lambda digits: not any(valid(written(digits) + rest.replace(" ", "")) for rest in rests)
+        new = iter(written(permute.within(old, [10] * len(old), alone, self.back)))
         return "".join(c if c == " " else next(new) for c in text)
 
     def _day(self, text: str, permute: Permutation) -> str | None:
@@ -209,15 +246,24 @@ class Pseudonyms:
         old = [int(c) for c in text if c.isdigit()]
         return _refill(text, permute.within(old, [10] * 9, allowed, self.back)) if allowed(old) else None
 
-    def _card(self, text: str, permute: Permutation) -> str | None:
-        """The first digit, which names the kind of card, stays; the check digit follows the rest."""
-        old = [int(c) for c in text if c.isdigit()]
-        if luhn_digit(old[:-1]) != old[-1] or len(set(old)) == 1:
+    def _card(self, text: str, permute: Permutation, rests: Sequence[str] = ()) -> str | None:
+        """The first digit, which names the kind of card, stays; the check digit follows the rest.
+
+        With none of ``rests``, which follow the text, does the pseudonym make a card, so it is read back alike.
+        """
+        numbers = lambda x: [int(c) for c in x if c.isdigit()]
+        valid = lambda x: 13 <= len(x) <= 19 and luhn_digit(x[:-1]) == x[-1] and len(set(x)) > 1
+        old, after = numbers(text), [numbers(rest) for rest in rests]
+        if not valid(old):
             return None
-        new = old[:1] + permute.once(old[1:-1], [10] * (len(old) - 2), self.back)
-        return _refill(text, [*new, luhn_digit(new)])
 
-    def _phone(self, text: str, permute: Permutation) -> str | None:
+        def written(digits: list[int]) -> list[int]:
+            return [old[0], *digits, luhn_digit([old[0], *digits])]
+
+        alone = lambda digits: valid(written(digits)) and not any(valid(written(digits) + rest) for rest in after)
+        return _refill(text, written(permute.within(old[1:-1], [10] * (len(old) - 2), alone, self.back)))
+
+    def _phone(self, text: str, permute: Permutation, rests: Sequence[str] = ()) -> str | None:
         """The last ten digits change, however they are grouped; a country code before them stays."""
         old = [int(c) for c in text if c.isdigit()]
         if not 7 <= len(old) <= 15:

@@ -99,6 +99,31 @@ def test_pseudonyms_keep_format_link_equal_values_and_can_be_reversed(spark):
         map(str, docs.select("id", "text").collect()))
 
 
+# Made up for the test as well: a valid value, and the text around it that must stay.
+BESIDE_NUMBERS = [
+    ("card ", "4111 1111 1111 1111", " 12/25"), ("", "4111111111111111", " 123"), ("IBAN ", "BE68 5390 0754 7034", " BIC GEBABEBB"),
+    ("call ", "555-123-4567", " 1200 times"), ("order 1200 ", "4111 1111 1111 1111", " paid"), ("call +", "351 912 345 678", " 2024 1200 1300"),
+]
+
+
+@pytest.mark.parametrize("before, value, after", BESIDE_NUMBERS)
+def test_values_beside_other_numbers_are_replaced_and_can_be_reversed(before, value, after):
+    for key in range(100):
+        text = before + value + after
+        new, counts = pseudonyms.Pseudonyms(b"k%d" % key).replace(text)
+        assert sum(counts.values()) == 1 and value not in new
+        if "+" not in before and "order" not in before:
+            assert new.startswith(before) and new.endswith(after)
+            assert pseudonyms.Pseudonyms(b"k%d" % key, back=True).replace(new) == (text, counts)
+
+
+def test_tables_of_small_numbers_hold_no_cards():
+    rng = random.Random(8)
+    rows = [" ".join(str(rng.randrange(10, 100)) for _ in range(40)) for _ in range(200)]
+    names = pseudonyms.Pseudonyms(b"k")
+    assert sum(sum(names.replace(row)[1].values()) for row in rows) < len(rows) / 2
+
+
 def test_the_feistel_network_permutes_small_domains():
     permute = pseudonyms.Permutation(b"k", "test")
     assert len({tuple(permute.once([a, b, c], [3, 4, 5])) for a in range(3) for b in range(4) for c in range(5)}) == 60
