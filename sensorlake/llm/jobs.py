@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from sensorlake.llm import (
     decontamination,
     host_reputation,
+    infilling,
     language,
     mixing,
+    periodic,
     pseudonyms,
     quality,
+    quality_rules,
     repeats,
     simhash,
     toxicity,
@@ -122,3 +125,34 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without passages that an earlier one has."""
     found = repeats.without_repeats(_table(spark, tables, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's rule counts, and whether it passes the fixed limits and the learned one."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    labelled = with_labels(docs, _table(spark, tables, "labels"), "quality", quality_rules.FIT_ROWS)
+    judged = quality_rules.judge(docs, quality_rules.fit_rules(labelled))
+    return judged.select(F.col("id").alias("doc_id"), *quality_rules.COUNTS, "base_failed", "kept", "anomaly")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each of ``docs(doc_id, text)`` has and the longest, with digests of all runs and of the collapsed text.
+
+    Of equally long runs that with the least start counts, then that with the least period.
+    The longest run's columns are null where there is none; ``exponent_milli`` says how often its period fits, in thousandths.
+    """
+    longest = F.array_max(F.transform(
+        "runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("below"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return periodic.collapse_runs(docs).withColumn("longest", longest).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.below")).alias("period"), F.expr("1000 * longest.length div -longest.below").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def infilling_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    rearranged = infilling.restore(infilling.fill_in_middle(_table(spark, tables, "documents")))
+    return rearranged.select(
+        F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        "output_sha256", F.sha2("restored", 256).alias("restored_sha256"))

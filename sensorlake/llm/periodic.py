@@ -189,18 +189,3 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(
         _collapse, f"id {kind}, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string")
-
-
-def run_summary(found: DataFrame) -> DataFrame:
-    """One row per row of ``collapse_runs``: its number of runs, the longest of them, and digests to compare results by.
-
-    Of equally long runs that with the least start counts, then that with the least period.
-    Without a run its four columns are null.
-    """
-    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
-    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
-    return found.withColumn("longest", longest).select(
-        "id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
-        (-F.col("longest.period")).alias("period"),
-        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
-        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
