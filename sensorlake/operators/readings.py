@@ -43,6 +43,12 @@ def one_row_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFra
     )
 
 
+def newest_reading(df: DataFrame, keys: list[str], time_col: str, order: list[str] = KEY_TIEBREAK) -> DataFrame:
+    """The row of each key with the greatest time; of several the smallest by ``order``, NULLs last."""
+    aged = df.withColumn("_age", -F.unix_micros(time_col))
+    return one_row_per_key(aged, keys, ["_age", *order]).drop("_age")
+
+
 def sensor_readings(silver: DataFrame, ingestion_date: dt.date | str) -> DataFrame:
     """Build the reading table from silver, stamped with the ingestion date.
 

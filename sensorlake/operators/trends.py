@@ -51,6 +51,12 @@ def anomaly_alerts(df: DataFrame, measure: str, order: list[str], by: str = "sen
     chunk.
     """
     seq = sequence_within(df, by, [F.col(c).asc_nulls_last() for c in order], partitions)
+    return alerts_in_order(seq, measure, by, lookback, min_history, z, chunk_rows)
+
+
+def alerts_in_order(seq: DataFrame, measure: str, by: str, lookback: int, min_history: int, z: float,
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The alerts among rows that :func:`sequence_within` has numbered."""
     chunks = with_chunks(seq, lookback, chunk_rows)
     w = Window.partitionBy(by, CHUNK).orderBy(SEQ).rowsBetween(-lookback, -1)
     v = F.col(measure)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.columns import normalize_headers
 from sensorlake.schemas import MEASURES
+from sensorlake.sources.stores import staged
 
 LABEL = "Yield"
 CATEGORY = "Crop_Type"
@@ -67,16 +68,29 @@ def fit_yield_model(source: DataFrame, holdout_fraction: float = 0.2, seed: int
     rows = split_key(eligible_rows(source), seed)
     cut = rows.agg(F.percentile_approx("_split", holdout_fraction, 100000)).first()[0]
     holdout = rows.where(F.col("_split") <= cut).drop("_split")
-    train = rows.where(F.col("_split") > cut).drop("_split").cache()
-    model = yield_pipeline().fit(train)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
+    # Fitting reads the training rows several times.
+    with staged(rows.where(F.col("_split") > cut).drop("_split"), "yield_training") as train:
+        model = yield_pipeline().fit(train)
+        stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
     scored = model.transform(holdout)
     err = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.lit(stats["mean"]) - F.col(LABEL), 2))).alias("baseline"),
     ).first()
-    train.unpersist()
     keep = [c for c in holdout.columns] + ["prediction"]
     return YieldFit(model, scored.select(*keep), int(stats["n"]), int(err["n"]), float(err["rmse"]),
                     float(err["baseline"]))
+
+
+def forecast_yield(readings: DataFrame, model: PipelineModel, crops: list[str], low: float, high: float,
+                   by: str = "sensor_id") -> DataFrame:
+    """Mean predicted yield per sensor and crop over readings with all nine measures.
+
+    Each prediction is limited to ``low`` and ``high``.  A reading is scored for every crop where it
+    lies, and only sums per sensor and crop are shuffled; the model itself holds a weight per crop.
+    """
+    complete = readings.select(by, *[F.col(m.lower()).alias(m) for m in MEASURES]).dropna(subset=MEASURES)
+    each = complete.withColumn(CATEGORY, F.explode(F.array(*map(F.lit, crops)).cast("array<string>")))
+    limited = F.greatest(F.lit(low), F.least(F.lit(high), F.col("prediction")))
+    return model.transform(each).groupBy(by, CATEGORY).agg(F.count("*").alias("readings"), F.avg(limited).alias("predicted_yield"))

@@ -11,15 +11,24 @@ from sensorlake.plans.silver import (
     clean_bronze,
     clean_bronze_with_file,
     clean_located,
+    clean_rows,
     save_silver,
     silver_to_sensor_readings,
 )
-from sensorlake.schemas import CANONICAL_SCHEMA, SENSOR_READINGS_SCHEMA
+from sensorlake.schemas import CANONICAL_MEASURES, CANONICAL_SCHEMA, SENSOR_READINGS_SCHEMA
 from sensorlake.session import scratch_path
+from sensorlake.sources.stores import read_store
 from sensorlake.streaming.aggregates import run_to_parquet, stream_daily_metrics, stream_window_agg
+from sensorlake.streaming.alerts import BATCH, alert_stream
 from sensorlake.streaming.merge import upsert_stream
+from sensorlake.streaming.status import read_status, status_stream
 from sensorlake.plans import sql_fragments as Q
-from sensorlake.plans.silver import DAILY_METRICS_SQL, SENSOR_HOURLY_WINDOW_AGG_SQL
+from sensorlake.plans.silver import DAILY_METRICS_SQL, RAINFALL_ANOMALY_ALERTS_SQL, SENSOR_HOURLY_WINDOW_AGG_SQL
+
+# Readings of one sensor and time follow each other in this order.
+ALERT_ORDER = ["event_time", *(m for m in CANONICAL_MEASURES if m != "soil_moisture")]
+ALERT_SCHEMA = ("sensor_id string, event_time timestamp, rainfall double, hist_count bigint, "
+                "hist_mean double, hist_stddev double, z_score double")
 
 
 def _silver_stream(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -62,6 +71,20 @@ def stream_readings_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return read_readings(spark, store)
 
 
+def stream_sensor_status(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest clean reading of every sensor, from the stream of silver readings."""
+    status = scratch_path(spark, "sensor_status")
+    status_stream(spark, _silver_stream(spark, clean_rows(spark, tables), "silver_status"), status,
+                  scratch_path(spark, "sensor_status_checkpoint"))
+    return read_status(spark, status)
+
+
+def stream_rainfall_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rainfall alerts raised while the clean bronze readings stream in."""
+    alerts = scratch_path(spark, "rainfall_alerts")
+    alert_stream(spark, _silver_stream(spark, clean_bronze(spark, tables), "silver_alerts"), alerts,
+                 scratch_path(spark, "rainfall_alerts_state"), scratch_path(spark, "rainfall_alerts_checkpoint"), ALERT_ORDER)
+    return read_store(spark, alerts, ALERT_SCHEMA).drop(BATCH)
 
 
 # Reference SQL (DuckDB) of the stream jobs: what they emit once all input has arrived.
@@ -76,6 +99,15 @@ STREAM_DAILY_METRICS_SQL = f"""WITH d AS ({DAILY_METRICS_SQL}),
 SELECT d.* FROM d WHERE CAST(metric_date + INTERVAL 1 DAY AS TIMESTAMP) <=
   (SELECT max(event_time) FROM clean WHERE location IS NOT NULL) - INTERVAL 10 MINUTE"""
 
+STREAM_SENSOR_STATUS_SQL = f"""WITH {Q.CLEAN_CTE}
+SELECT sensor_id, event_time, temperature, humidity, soil_moisture, location FROM clean
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC, temperature ASC NULLS LAST,
+  humidity ASC NULLS LAST, soil_moisture ASC NULLS LAST, location ASC NULLS LAST) = 1"""
+
+STREAM_RAINFALL_ALERTS_SQL = f"""WITH a AS ({RAINFALL_ANOMALY_ALERTS_SQL}),
+{Q.CLEAN_CTE}
+SELECT a.* FROM a WHERE event_time <= (SELECT max(event_time) FROM clean WHERE source = 'sensor_pings') - INTERVAL 10 MINUTE"""
+
 _ARRIVAL = ("CASE WHEN regexp_matches(source_file, '^sensor_ping_\\d{8}_\\d{6}_\\d{6}\\.json$') THEN "
             "try_strptime(regexp_extract(source_file, '(\\d{8}_\\d{6}_\\d{6})', 1), '%Y%m%d_%H%M%S_%f') END")
 

@@ -35,7 +35,7 @@ def write_partitions(df: DataFrame, path: str, by: str) -> None:
      .partitionBy(by).parquet(path))
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a partitioned store under a declared schema (partition column included).
 
     Declaring the schema keeps partition values typed as written, e.g. a
