@@ -11,18 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def grouped_in_parts(rows: DataFrame, key: str, member: str, max_rows: int) -> DataFrame:
+#: Most keys of large groups that are sent to every task.
+BROADCAST_KEYS = 1_000_000
+
+
+def grouped_in_parts(rows: DataFrame, key: str, member: str, max_rows: int, large: DataFrame | None = None) -> DataFrame:
     """``rows`` sorted by ``key`` and ``part``, so that members of a key meet in bounded groups.
 
     Keys with one row are dropped.  The rows of a key with more than ``max_rows``
     are dealt to blocks by a hash of ``member``; every pair of blocks is a part, and a part of two
     blocks has ``low_block`` and ``high_block`` apart.  Any two rows meet in some part.
+
+    ``large`` has the keys with more than ``max_rows`` rows and their number ``n``, if the caller
+    knows them.  Then no key is gathered to be counted, and keys with one row stay.
     """
-    n = F.count("*").over(Window.partitionBy(key))
+    if large is None:
+        rows_n = rows.withColumn("n", F.count("*").over(Window.partitionBy(key))).where("n > 1")
+    else:
+        large = F.broadcast(large) if large.count() <= BROADCAST_KEYS else large
+        rows_n = rows.join(large, key, "left").withColumn("n", F.coalesce("n", F.lit(1)))
     blocks, block, other = F.col("blocks"), F.col("block"), F.col("other")
     return (
-        rows.withColumn("n", n).where("n > 1")
-        .withColumn("blocks", F.ceil(F.col("n") / max_rows).cast("int"))
+        rows_n.withColumn("blocks", F.ceil(F.col("n") / max_rows).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low_block", F.least(block, other)).withColumn("high_block", F.greatest(block, other))

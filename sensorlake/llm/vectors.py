@@ -1,17 +1,19 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits the vectors again and again by random directions, at about
-the median, until leaves are small.  Vectors close to a split go to both sides, and several trees are
-grown, so two similar vectors almost surely share a leaf somewhere.  Only vectors of a
-leaf are compared.  A tree uses one direction per level, and its split points are taken from a bounded
-sample for the upper levels, so the forest stays small however many vectors there are.
+Each tree splits the vectors again and again by random directions, at about the median, until
+leaves are small.  Vectors close to a split go to both sides, and several trees are grown, so two similar
+vectors almost surely share a leaf somewhere.  Only vectors of a leaf are compared.
+
+A split that would send many vectors to both sides is moved, and if it cuts through a dense group
+wherever it lies, the group stays one leaf: it is compared in blocks, not copied down the tree.
+Trees are grown from a bounded sample.  Vectors of each length have a forest of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log2, sqrt
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,61 +26,127 @@ from sensorlake.llm.runs import grouped_in_parts, whole_runs
 TREES = 6
 LEAF_ROWS = 256
 
-#: Sampled vectors for the split points, and the levels with split points of their own for each branch.
+#: Sampled vectors that trees are grown from, and the fewest of them that a split is judged by.
 SAMPLE_ROWS = 20_000
-OWN_LEVELS = 7
+JUDGED_BY = 16
+
+#: Most leaves of a tree; beyond ``LEAF_ROWS`` times as many vectors, leaves get larger.
+MAX_LEAVES = 1 << 14
+
+#: Random directions of a tree, those tried for a split, and the greatest share of vectors on both sides of it.
+DIRECTIONS, TRIED, MAX_SHARED = 24, 3, 0.25
 
 #: Most vectors of a leaf that are compared in one go.
 GROUP_ROWS = 2_000
 
 
 @dataclass
-class Forest:
-    """Directions by tree and level, split points by tree, level and upper branch, and the overlap at a split."""
+class Tree:
+    """Node ``i`` splits along direction ``axis[i]`` at ``split[i]`` into ``left[i]`` and the node after it; a leaf has no ``left``."""
 
     directions: np.ndarray
-    splits: np.ndarray
-    overlap: float
+    axis: np.ndarray
+    split: np.ndarray
+    left: np.ndarray
 
-    def leaves(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, leaf) for unit vectors ``x``, several for each row; a leaf's number also names its tree."""
+    def leaves(self, x: np.ndarray, overlap: float) -> tuple[np.ndarray, np.ndarray]:
+        """(row, leaf) for unit vectors ``x``; a row near a split has several leaves."""
+        along = x @ self.directions.T
+        row, node = np.arange(len(x)), np.zeros(len(x), np.int64)
         rows, leaves = [], []
-        for tree, (directions, splits) in enumerate(zip(self.directions, self.splits)):
-            row, path = np.arange(len(x)), np.full(len(x), 1, np.int64)
-            upper = np.zeros(len(x), np.int64)
-            for level, direction in enumerate(directions):
-                side = (x @ direction)[row] - splits[level, upper]
-                right, left = side > -self.overlap, side <= self.overlap
-                row = np.concatenate([row[left], row[right]])
-                path = np.concatenate([path[left] * 2, path[right] * 2 + 1])
-                upper = np.concatenate([upper[left] * 2, upper[right] * 2 + 1]) if level < OWN_LEVELS else np.concatenate([upper[left], upper[right]])
-            rows.append(row)
-            leaves.append(path * len(self.directions) + tree)
+        while len(row):
+            inner = self.left[node] > 0
+            rows.append(row[~inner])
+            leaves.append(node[~inner])
+            row, node = row[inner], node[inner]
+            side = along[row, self.axis[node]] - self.split[node]
+            low, high = side <= overlap, side > -overlap
+            row, node = np.concatenate([row[low], row[high]]), np.concatenate([self.left[node[low]], self.left[node[high]] + 1])
         return np.concatenate(rows), np.concatenate(leaves)
 
 
-def grow_forest(sample: np.ndarray, n: int, min_cosine: float, trees: int = TREES, leaf_rows: int = LEAF_ROWS, seed: int = 11) -> Forest:
-    """A forest for ``n`` unit vectors like those of ``sample``.
+def _best_split(along: np.ndarray, overlap: float) -> tuple[float, int, float]:
+    """(share of rows on both sides, column, place) of the most even split that few rows are near, else of the least bad one."""
+    places = np.quantile(along, (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9), axis=0)
+    shared = (np.abs(along[None] - places[:, None]) <= overlap).mean(axis=1)
+    good = np.argwhere(shared <= MAX_SHARED)
+    q, column = good[0] if len(good) else np.unravel_index(shared.argmin(), shared.shape)
+    return float(shared[q, column]), int(column), float(places[q, column])
 
-    Two vectors at the least cosine differ by about ``sqrt(2 - 2 cosine) / sqrt(size)`` along
-    a random direction; half of that is the overlap.
-    """
-    rng = np.random.default_rng(seed)
-    size = sample.shape[1]
-    depth = max(0, ceil(log2(max(n, 1) / leaf_rows)))
-    directions = rng.normal(size=(trees, depth, size))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    splits = np.zeros((trees, depth, 1 << min(depth, OWN_LEVELS)))
-    for t in range(trees):
-        branch = np.zeros(len(sample), np.int64)
-        for level in range(depth):
-            along = sample @ directions[t, level]
-            for b in range(1 << min(level, OWN_LEVELS)):
-                here = along[branch == b]
-                splits[t, level, b] = np.median(here if len(here) else along) if len(along) else 0
-            if level < OWN_LEVELS:
-                branch = branch * 2 + (along > splits[t, level, branch])
-    return Forest(directions, splits, sqrt(max(0.0, 2 - 2 * min_cosine) / size) / 2)
+
+def grow_tree(sample: np.ndarray, n: int, overlap: float, leaf_rows: int, rng: np.random.Generator) -> Tree:
+    """A tree for ``n`` unit vectors like those of ``sample``."""
+    directions = rng.normal(size=(DIRECTIONS, sample.shape[1]))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    every = sample @ directions.T
+    leaf_rows = max(leaf_rows, n / MAX_LEAVES)
+    axis, split, left = [0], [0.0], [0]
+    waiting = [(0, np.arange(len(sample)), 0, float(n))]
+    while waiting:
+        node, rows, level, size = waiting.pop()
+        if size <= leaf_rows or not len(rows) or level > 2 * DIRECTIONS:
+            continue
+        tried = np.arange(level, level + TRIED) % DIRECTIONS
+        along = every[np.ix_(rows, tried)]
+        shared, column, place = _best_split(along, overlap)
+        if shared > MAX_SHARED:
+            continue
+        axis[node], split[node], left[node] = tried[column], place, len(left)
+        for part in (along[:, column] <= place + overlap, along[:, column] > place - overlap):
+            # Too few sampled rows say nothing about the next split; the node's own stand in for them.
+            inside = rows[part] if part.sum() >= JUDGED_BY else rows
+            waiting.append((len(left), inside, level + 1, size * part.mean()))
+            axis.append(0)
+            split.append(0.0)
+            left.append(0)
+    return Tree(directions, np.array(axis), np.array(split), np.array(left))
+
+
+@dataclass
+class Forest:
+    """Trees by vector length, and how near to a split a vector goes to both sides."""
+
+    trees: dict[int, list[Tree]]
+    min_cosine: float
+
+    def leaves(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(row, leaf) of every vector, by row and leaf; a leaf's number also names its tree and its vectors' length."""
+        sizes = vectors.value_lengths().to_numpy()
+        rows, leaves = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size in np.unique(sizes).tolist():
+            at = np.flatnonzero(sizes == size)
+            trees = self.trees.get(size, [])
+            x = _unit(_matrix(vectors.take(pa.array(at)))) if trees else None
+            for i, tree in enumerate(trees):
+                row, leaf = tree.leaves(x, overlap(self.min_cosine, size))
+                rows.append(at[row])
+                leaves.append((leaf * len(trees) + i + 1) << 20 | size)
+            if not trees:
+                rows.append(at)
+                leaves.append(np.full(len(at), size))
+        row, leaf = np.concatenate(rows), np.concatenate(leaves)
+        order = np.lexsort((leaf, row))
+        return row[order], leaf[order]
+
+
+def overlap(min_cosine: float, size: int) -> float:
+    """Half of what two vectors at the least cosine usually differ by along a random direction."""
+    return sqrt(max(0.0, 2 - 2 * min_cosine) / size) / 2
+
+
+def grow_forest(sample: DataFrame, sizes: dict[int, int], min_cosine: float, trees: int, leaf_rows: int, seed: int = 11) -> Forest:
+    """Trees for each vector length with more than ``leaf_rows`` vectors, as counted in ``sizes``."""
+    found = sample.select("vector").toArrow().column(0).combine_chunks()
+    lengths = found.value_lengths().to_numpy()
+    grown = {}
+    for size, n in sizes.items():
+        at = np.flatnonzero(lengths == size)
+        if n > leaf_rows and len(at):
+            x = _matrix(found.take(pa.array(at)))
+            x = _unit(x[np.lexsort(x.T)])  # the same sample in any order gives the same trees
+            rng = np.random.default_rng(seed)
+            grown[size] = [grow_tree(x, n, overlap(min_cosine, size), leaf_rows, rng) for _ in range(trees)]
+    return Forest(grown, min_cosine)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -91,14 +159,15 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _plant(shared) -> callable:
+def _plant(shared, with_vectors: bool) -> callable:
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                row, leaf = shared.value.leaves(_unit(_matrix(part.column(2))))
-                order = np.lexsort((leaf, row))
-                row, leaf = row[order], leaf[order]
+                row, leaf = shared.value.leaves(part.column(2))
+                if not with_vectors:
+                    yield pa.RecordBatch.from_arrays([pa.array(leaf)], ["leaf"])
+                    continue
                 every = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)), pa.int32()), pa.array(leaf))
                 take = pa.array(row)
                 yield pa.RecordBatch.from_arrays([pa.array(leaf), *(c.take(take) for c in part.columns), every.take(take)],
@@ -109,13 +178,23 @@ def _plant(shared) -> callable:
 
 def _groups(near: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the least row number that each row is connected to."""
-    label = np.arange(len(near))
-    while True:
-        least = np.minimum(label, np.where(near, label, len(near)).min(axis=1, initial=len(near)))
-        least = least[least]
-        if (least == label).all():
-            return label
-        label = least
+    label = np.full(len(near), -1)
+    for i in range(len(near)):
+        new = np.array([i]) if label[i] < 0 else np.zeros(0, np.int64)
+        while len(new):
+            label[new] = i
+            new = np.flatnonzero(near[new].any(axis=0) & (label < 0))
+    return label
+
+
+def _earlier(every: pa.Array, leaf: int) -> list[np.ndarray]:
+    """The rows that share each leaf numbered below ``leaf``, most rows first."""
+    leaves, owner = every.flatten().to_numpy(), np.repeat(np.arange(len(every)), every.value_lengths().to_numpy())
+    before = leaves < leaf
+    leaves, owner = leaves[before], owner[before]
+    order = np.argsort(leaves, kind="stable")
+    parts = np.split(owner[order], np.flatnonzero(np.diff(leaves[order])) + 1)
+    return sorted((p for p in parts if len(p) > 1), key=len, reverse=True)
 
 
 def _compare(min_cosine: float) -> callable:
@@ -125,26 +204,33 @@ def _compare(min_cosine: float) -> callable:
             leaf, node, copies, block, low, high = (t.column(c).to_numpy() for c in ("leaf", "node", "copies", "block", "low_block", "high_block"))
             vectors, every = t.column("vector").combine_chunks(), t.column("leaves").combine_chunks()
             for s, e in zip(run.bounds, run.bounds[1:]):
+                if e - s < 2:
+                    continue
                 x = _unit(_matrix(vectors.slice(s, e - s)))
-                near = x @ x.T >= min_cosine
+                # Rows that also share an earlier leaf were compared there; the largest such group is left out at once.
+                known = _earlier(every.slice(s, e - s), leaf[s])
+                new = np.ones(e - s, bool)
+                if known:
+                    new[known[0]] = False
+                near = np.zeros((e - s, e - s), bool)
+                near[new] = x[new] @ x.T >= min_cosine
+                near[:, new] = near[new].T
                 np.fill_diagonal(near, False)
-                linked = np.flatnonzero(near.any(axis=1))
-                if not len(linked):
+                linked = near.any(axis=1)
+                if not linked.any():
                     continue
-                near = near[np.ix_(linked, linked)]
-                at = linked + s
+                at = np.flatnonzero(linked)
+                near = near[np.ix_(at, at)]
                 group = _groups(near)
-                # A pair may meet in several leaves and parts; it counts in the first leaf, and
-                # within a block only in the block's own part.
+                # A pair counts in the first leaf it shares, and within a block only in the block's own part.
+                place = np.cumsum(linked) - 1
+                for rows in known:
+                    rows = place[rows[linked[rows]]]
+                    near[np.ix_(rows, rows)] = False
                 if low[s] != high[s]:
-                    near &= block[at][:, None] != block[at]
-                i, j = np.nonzero(np.triu(near))
-                lists = {k: set(every[int(at[k])].as_py()) for k in {*i.tolist(), *j.tolist()}}
-                first = np.array([min(lists[a] & lists[b]) == leaf[s] for a, b in zip(i.tolist(), j.tolist())], bool)
-                i, j = i[first], j[first]
-                links = np.bincount(i, copies[at[j]], len(at)) + np.bincount(j, copies[at[i]], len(at))
+                    near &= block[s + at][:, None] != block[s + at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[at]), pa.array(node[at[group]]), pa.array(links.astype(np.int64))], ["a", "b", "links"])
+                    [pa.array(node[s + at]), pa.array(node[s + at[group]]), pa.array(near @ copies[s + at])], ["a", "b", "links"])
 
     return compare
 
@@ -157,25 +243,22 @@ def near_vectors(
 
     ``n_links`` counts the other rows found with at least that cosine, and the
     component is the least id reachable over such links.  Vectors that are null, zero or hold
-    a null or non-finite number link with nothing.  Equal vectors are compared
+    a null or non-finite number link with nothing, as do vectors of different lengths.  Equal vectors are compared
     once and counted as often as they occur, so large groups of copies cost nothing more.
-    All usable vectors must have the same length; one of another length links only with its equals.
     """
     numbers = F.col(vector_col).cast("array<double>")
     good = F.exists(numbers, lambda v: v != 0) & F.forall(numbers, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = saved(rows.select(F.col(id_col).alias("id"), F.when(good, F.xxhash64(numbers)).alias("node"), F.when(good, numbers).alias("vector")))
     distinct = saved(rows.where("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("id").alias("first_id"), F.first("vector").alias("vector")))
-    lengths = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, n = lengths or (1, 0)
-    regular = distinct.where(F.size("vector") == size)
-    sample = regular.where(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int((1 << 30) * min(1, SAMPLE_ROWS / max(n, 1))))
-    sample = _matrix(sample.select("vector").toArrow().column(0).combine_chunks()) if n else np.zeros((0, size))
-    sample = _unit(sample[np.lexsort(sample.T)]) if len(sample) else sample
-    forest = rows.sparkSession.sparkContext.broadcast(grow_forest(sample, n, min_cosine, trees, leaf_rows))
-    planted = regular.select("node", "copies", "vector").mapInArrow(
-        _plant(forest), "leaf long, node long, copies long, vector array<double>, leaves array<long>")
-    found = saved(grouped_in_parts(planted, "leaf", "node", group_rows).mapInArrow(_compare(min_cosine), "a long, b long, links long"))
+    sizes = dict(distinct.groupBy(F.size("vector")).count().collect())  # a row per vector length
+    share = min(1, SAMPLE_ROWS / max(sum(sizes.values()), 1))
+    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int((1 << 30) * share))
+    forest = rows.sparkSession.sparkContext.broadcast(grow_forest(sample, sizes, min_cosine, trees, leaf_rows))
+    vectors = distinct.select("node", "copies", "vector")
+    large = saved(vectors.mapInArrow(_plant(forest, False), "leaf long").groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > group_rows))
+    planted = vectors.mapInArrow(_plant(forest, True), "leaf long, node long, copies long, vector array<double>, leaves array<long>")
+    found = saved(grouped_in_parts(planted, "leaf", "node", group_rows, large).mapInArrow(_compare(min_cosine), "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = least_ids(distinct.select("node", "first_id"), found.select("a", "b"))
     by_node = distinct.select("node", "copies").join(links, "node", "left").join(groups, "node")

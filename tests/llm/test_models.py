@@ -172,3 +172,39 @@ def test_near_vectors_match_brute_force(spark, group_rows):
     assert (mine <= want).all() and mine.sum() >= 0.98 * want.sum() > 1000
     group = np.array([found[i + len(odd)].component_id for i in range(len(made))]) - len(odd)
     assert (group <= np.arange(len(made))).all() and (links[np.arange(len(made)), group] | (want > 0)).all()
+
+
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size in (8, 24, 24, 3):
+        base = rng.normal(size=(60, size))
+        rows += [*base.tolist(), *(base + rng.normal(size=base.shape) * 0.01).tolist()]
+    found = {r.id: r for r in vectors.near_vectors(
+        spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), leaf_rows=50).collect()}
+    assert all(found[i + 60].component_id == found[i].component_id <= i for start in range(0, 480, 120) for i in range(start, start + 60))
+    assert all(len(rows[i]) == len(rows[r.component_id]) for i, r in found.items())
+
+
+def test_a_dense_group_of_different_vectors_is_not_copied_down_the_trees():
+    rng = np.random.default_rng(8)
+    n, size = 200_000, 64
+    x = rng.normal(size=(n, size))
+    x[: n // 3] = x[0] + 0.08 * rng.normal(size=(n // 3, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = vectors.overlap(0.95, size)
+    sample = x[rng.choice(n, vectors.SAMPLE_ROWS, replace=False)]
+    trees = [vectors.grow_tree(sample, n, near, vectors.LEAF_ROWS, rng) for _ in range(vectors.TREES)]
+    some = np.append(np.arange(0, n // 3, 40), np.arange(n // 3, n, 400))
+    copies = sum(np.bincount(tree.leaves(x[some], near)[0], minlength=len(some)) for tree in trees)
+    assert copies.mean() < 30 and copies[: n // 120].mean() < 30
+    # Links of new vectors, made from others at a cosine of about 0.96, are found.
+    ours = x[n // 3 :: 400]
+    moved = ours + rng.normal(size=ours.shape) * 0.29 / np.sqrt(size)
+    moved /= np.linalg.norm(moved, axis=1, keepdims=True)
+    linked = (ours * moved).sum(axis=1) >= 0.95
+    met = np.zeros(len(ours), bool)
+    for tree in trees:
+        a, b = ({*zip(*(v.tolist() for v in tree.leaves(y, near)))} for y in (ours, moved))
+        met[[row for row, _ in a & b]] = True
+    assert linked.sum() > 200 and met[linked].mean() > 0.9
