@@ -36,6 +36,12 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return upto[starts[1:]] - upto[starts[:-1]]
 
 
+def only(terms: np.ndarray, starts: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows without the terms that ``keep`` is false for."""
+    kept = keep[terms]
+    return terms[kept], np.append(0, np.cumsum(kept))[starts]
+
+
 def fit(
     terms: np.ndarray,
     starts: np.ndarray,
@@ -64,6 +70,7 @@ def fit(
     present = np.bincount(terms, minlength=size)
     model.v[present < 2] = 0
     for _ in range(epochs):
+        terms, starts = only(terms, starts, (model.w != 0) | model.v.any(axis=1) | (seen_w == seen_w.min()))
         order = rng.permutation(n)
         for at in range(0, n, batch_rows):
             rows = order[at : at + batch_rows]
@@ -91,3 +98,18 @@ def fit(
             norm = np.sqrt((v**2).sum(1))
             model.v[used] = v * np.maximum(1 - rate_v * sparsity / np.maximum(norm, 1e-12), 0)[:, None]
     return model
+
+
+def fit_selected(terms: np.ndarray, starts: np.ndarray, labels: np.ndarray, size: int) -> FactorizationMachine:
+    """Fit with strong shrinkage to find the terms that matter, alone or in pairs, then those alone with little of it.
+
+    One fit cannot do both: little shrinkage lets chance pairs of many thousand terms in, and much of it blunts the weights.
+    """
+    first = fit(terms, starts, labels, size, epochs=10, sparsity=1e-2)
+    keep = (first.w != 0) | (np.linalg.norm(first.v, axis=1) > 0.06)  # beyond where vectors start
+    place = np.cumsum(keep) - 1
+    terms, starts = only(terms, starts, keep)
+    last = fit(place[terms], starts, labels, int(keep.sum()))
+    w, v = np.zeros(size), np.zeros((size, last.v.shape[1]))
+    w[keep], v[keep] = last.w, last.v
+    return FactorizationMachine(last.bias, w, v)

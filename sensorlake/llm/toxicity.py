@@ -15,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.factorization import FactorizationMachine, fit
+from sensorlake.llm.factorization import FactorizationMachine, fit_selected
 from sensorlake.llm.samples import bounded_sample
 from sensorlake.llm.words import LETTERS, text_slices, word_hashes
 
 TERM_BITS = 20
 STEMS = (4, 5, 7)
 
-#: Most labelled texts that are fitted, and the terms kept: those whose share of toxic texts is least like chance.
-FIT_ROWS = 20_000
-FIT_TERMS = 1_000
+#: Most labelled texts that are fitted, and the fewest of them that a term must occur in to be learned.
+FIT_ROWS = 10_000
+MIN_TEXTS = 10
 
 
 def _terms(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -40,20 +40,17 @@ def _terms(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << TERM_BITS), np.int64)
+    counts = np.zeros(1 << TERM_BITS, np.int64)
     for batch in batches:
-        labels = batch.column(1).to_numpy()
-        for row, terms, starts in _terms(batch.column(0)):
-            toxic = np.repeat(labels[row : row + len(starts) - 1], np.diff(starts)) == 1
-            counts[0] += np.bincount(terms, minlength=1 << TERM_BITS)
-            counts[1] += np.bincount(terms[toxic], minlength=1 << TERM_BITS)
-    found = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[0][found]), pa.array(counts[1][found])], ["term", "n", "toxic"])
+        for _, terms, _ in _terms(batch.column(0)):
+            counts += np.bincount(terms, minlength=1 << TERM_BITS)
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["term", "n"])
 
 
 @dataclass
 class ToxicityModel:
-    """The kept terms, in order, and the machine over their places."""
+    """The terms that matter, in order, and the machine over their places."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -69,39 +66,37 @@ class ToxicityModel:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 max_rows: int = FIT_ROWS, max_terms: int = FIT_TERMS) -> ToxicityModel:
+                 max_rows: int = FIT_ROWS, min_texts: int = MIN_TEXTS) -> ToxicityModel:
     """Learn from 0/1 labels; rows with another label or none are left out.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of the text.
-    Without any usable row every text scores one half.
+    At most about ``max_rows`` rows are used, chosen by a hash of the text, with every hashed term that
+    ``min_texts`` of them have.  Without any usable row every text scores one half.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    rows, n, toxic = bounded_sample(rows, max_rows)
-    share = F.lit((toxic + 0.5) / (n + 1))
-    spread = F.sqrt(F.col("n") * share * (1 - share) * (1 - F.col("n") / (n + 1)) + 0.5)
-    counts = rows.mapInArrow(_count_terms, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    telling = counts.orderBy(F.abs((F.col("toxic") - F.col("n") * share) / spread).desc(), "term").limit(max_terms)
-    terms = np.sort(np.array([r.term for r in telling.select("term").collect()], np.int64))
+    rows, _, _ = bounded_sample(rows, max_rows)
+    counts = rows.select("text").mapInArrow(_count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    terms = np.sort(counts.where(F.col("n") >= min_texts).select("term").toArrow().column(0).to_numpy())  # at most 2 ** TERM_BITS
     wanted = np.zeros(1 << TERM_BITS, bool)
     wanted[terms] = True
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, found, starts in _terms(batch.column(0), wanted):
-                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.searchsorted(terms, found)))
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, len(lists)), lists], ["label", "terms"])
+                places = pa.array(np.searchsorted(terms, found), pa.int32())
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), places)
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(row, len(lists)) for i in (1, 2)), lists], ["label", "digest", "terms"])
 
-    table = rows.mapInArrow(keep, "label int, terms array<long>").toArrow()
-    lists = table.column("terms").combine_chunks()
+    table = rows.select("text", "label", F.xxhash64("text").alias("digest")).mapInArrow(keep, "label int, digest long, terms array<int>").toArrow()
     labels = table.column("label").to_numpy()
     if not len(labels):
         return ToxicityModel(terms, FactorizationMachine(0.0, np.zeros(0), np.zeros((0, 1))))
     # The same rows in whatever order they arrive give the same model.
-    order = sorted(range(len(labels)), key=lambda i: (labels[i], lists[i].as_py()))
-    lists = lists.take(pa.array(order))
+    order = np.lexsort((labels, table.column("digest").to_numpy()))
+    lists = table.column("terms").combine_chunks().take(pa.array(order))
     starts = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-    flat = lists.flatten().to_numpy()
-    return ToxicityModel(terms, fit(flat, starts, labels[order], len(terms)))
+    machine = fit_selected(lists.flatten().to_numpy(), starts, labels[order], len(terms))
+    matters = (machine.w != 0) | machine.v.any(axis=1)
+    return ToxicityModel(terms[matters], FactorizationMachine(machine.bias, machine.w[matters], machine.v[matters]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

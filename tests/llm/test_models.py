@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import host_reputation, language, pseudonyms, quality, toxicity, vectors
+from sensorlake.llm.factorization import FactorizationMachine
 from sensorlake.llm.samples import with_labels
 
 
@@ -208,3 +210,36 @@ def test_a_dense_group_of_different_vectors_is_not_copied_down_the_trees():
         a, b = ({*zip(*(v.tolist() for v in tree.leaves(y, near)))} for y in (ours, moved))
         met[[row for row, _ in a & b]] = True
     assert linked.sum() > 200 and met[linked].mean() > 0.9
+
+
+@pytest.mark.parametrize("hint", [False, True])
+def test_toxicity_finds_harmful_pairs_among_thousands_of_words(spark, hint):
+    # Made-up words.  Without a hint each of the four is as often in harmless texts; only pairs tell.
+    rng = random.Random(3)
+    pairs = [("zorp", "smelk"), ("quaft", "brimd")] if not hint else [("zorp", "smelk")]
+    harmless = [("zorp", "brimd"), ("quaft", "smelk")] if not hint else [("zorp",), ("smelk",), ()]
+    fillers = ["".join(rng.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(20_000 if hint else 5_000)]
+    rows = []
+    for i in range(4_000):
+        toxic = i % 3 == 0
+        words = [rng.choice(fillers) for _ in range(rng.choice([10, 40, 120]))] + list(rng.choice(pairs if toxic else harmless))
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.where("doc_id < 3000"))).where("doc_id >= 3000")
+    found = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("share")).collect()}
+    assert found[1] >= 0.9 and found[0] <= 0.05
+
+
+def test_toxicity_scores_are_naive_sums_over_terms_and_pairs(spark):
+    rng = np.random.default_rng(2)
+    hashed = lambda text: np.concatenate([t for _, t, _ in toxicity._terms(pa.array([text], pa.string()))])
+    texts = ["a harmless text", "Other words, other WORDS", "", None, "long " * 70_000 + "text"]
+    terms = np.unique(np.concatenate([hashed(t) for t in texts[:2]]))
+    model = toxicity.ToxicityModel(terms, FactorizationMachine(0.3, rng.normal(size=len(terms)), rng.normal(size=(len(terms), 3))))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in toxicity.score_toxicity(docs, model).collect():
+        at = [int(np.searchsorted(terms, t)) for t in hashed(r.text) if t in terms]
+        margin = 0.3 + sum(model.machine.w[i] for i in at) + sum(
+            float(model.machine.v[i] @ model.machine.v[j]) for n, i in enumerate(at) for j in at[:n])
+        assert r.score == pytest.approx(1 / (1 + np.exp(-margin)))
