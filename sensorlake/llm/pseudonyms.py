@@ -44,6 +44,14 @@ PATTERN = re.compile("|".join(KINDS.values()), re.VERBOSE | re.ASCII)
 #: grouped so, or else any table of small numbers would hold some.
 CARD_GROUPS = re.compile(r"[0-9]{4,}(?:[ -][0-9]{3,})*")
 
+#: Digits of most cards, and characters of an account number by country.  Where other
+#: numbers follow a value, these lengths say where it ends.
+CARD_DIGITS = 16
+IBAN_LENGTHS = dict(re.findall("([A-Z]{2})([0-9]{2})", """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22
+    GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19
+    MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"""))
+
 #: Long stretches in which nothing can match, as every kind has a digit or an
 #: at sign; what is near one (a mail name before, a mail domain after) is kept.
 BEFORE, AFTER = 80, 600
@@ -115,11 +123,19 @@ def _refill(text: str, digits: Sequence[int], start: int = 0) -> str:
     return "".join(out)
 
 
+def _usual(kind: str, text: str) -> bool:
+    """Whether a candidate has the length that values of its kind usually have."""
+    if kind == "card":
+        return sum(c.isdigit() for c in text) == CARD_DIGITS
+    return kind == "iban" and IBAN_LENGTHS.get(text[:2]) == str(len(text.replace(" ", "")))
+
+
 class Pseudonyms:
     """Finds personal data in texts and replaces it; ``back`` reverses that under the same key.
 
-    Where a value stands in one row with other numbers that don't belong to it or are
-    replaced too, the way back may in rare cases take a longer number for the value.
+    A pseudonym depends on the key and the value alone, neither on how the value is written nor on what
+    stands beside it.  So where a value of unusual length stands in one row with other numbers, the way back may
+    take a longer or shorter number for it.
     """
 
     def __init__(self, key: bytes, back: bool = False) -> None:
@@ -155,8 +171,8 @@ class Pseudonyms:
     def _valid(self, match: re.Match, within_failed: bool) -> tuple[str, str, int] | None:
         """Kind, pseudonym and end of the value at the start of ``match``.
 
-        If the longest candidate fails its check, its shorter ends at spaces are
-        tried, then the other kinds.
+        Ends at the usual length are tried first, then the longest candidate and its
+        shorter ends at spaces, then the other kinds.
         """
         kinds = list(KINDS)
         for kind in kinds[kinds.index(match.lastgroup):]:
@@ -164,15 +180,15 @@ class Pseudonyms:
             here = match if first else ALONE[kind].match(match.string, match.start(), match.endpos)
             if not here:
                 continue
-            found, failed = here[kind], []
-            for end in [len(found), *(i for i in reversed(range(len(found))) if found[i] == " ")]:
+            found = here[kind]
+            ends = [len(found), *(i for i in reversed(range(len(found))) if found[i] == " ")]
+            for end in sorted(ends, key=lambda e: not _usual(kind, found[:e])):
                 whole = first and end == len(found) and not within_failed
                 if kind == "card" and not whole and not CARD_GROUPS.fullmatch(found[:end]):
                     continue
-                new = getattr(self, f"_{kind}")(found[:end], self.by_kind[kind], *([[found[end:e] for e in failed]] if failed else []))
+                new = getattr(self, f"_{kind}")(found[:end], self.by_kind[kind])
                 if new is not None:
                     return kind, new + here[0][len(found):], here.end() - len(found) + end
-                failed.append(end)
         return None
 
     def _mail(self, text: str, permute: Permutation) -> str:
@@ -183,27 +199,21 @@ class Pseudonyms:
         bases = iter(kinds)
         return "".join(chr(ord(next(bases)[0]) + next(new)) if c.isalnum() else c for c in text)
 
-    def _iban(self, text: str, permute: Permutation, rests: Sequence[str] = ()) -> str | None:
-        """The account's digits change, and with them the check digits; country and bank letters stay.
-
-        With none of ``rests``, which follow the text, does the pseudonym make an account, so it is read back alike.
-        """
+    def _iban(self, text: str, permute: Permutation) -> str | None:
+        """The account's digits change, and with them the check digits; country and bank letters stay."""
         plain = text.replace(" ", "")
-        valid = lambda x: 15 <= len(x) <= 34 and iban_check(x) == 1
         old = [int(c) for c in plain[4:] if c.isdigit()]
-        if not valid(plain) or not old:
+        if not 15 <= len(plain) <= 34 or iban_check(plain) != 1 or not old:
             return None
-
-        def written(digits: list[int]) -> str:
-            body = _refill(plain[4:], digits)
-            return f"{plain[:2]}{98 - iban_check(f'{plain[:2]}00{body}'):02d}{body}"
-
-        alone = lambda digits: not any(valid(written(digits) + rest.replace(" ", "")) for rest in rests)
-        new = iter(written(permute.within(old, [10] * len(old), alone, self.back)))
+        body = _refill(plain[4:], permute.once(old, [10] * len(old), self.back))
+        new = iter(f"{plain[:2]}{98 - iban_check(f'{plain[:2]}00{body}'):02d}{body}")
         return "".join(c if c == " " else next(new) for c in text)
 
     def _day(self, text: str, permute: Permutation) -> str | None:
-        """Any day from 1900 to 2099, written the same way; a day-month order that can only be read one way is read so."""
+        """Any day from 1900 to 2099, written the same way; a day-month order that can only be read one way is read so.
+
+        Days after the 12th of a month stay after it, so the order can be told from the pseudonym as well.
+        """
         a, b, c = (int(x) for x in re.split(r"[-./]", text))
         year_first = len(re.split(r"[-./]", text)[0]) == 4
         month_first = "/" in text and not year_first and a <= 12
@@ -214,21 +224,16 @@ class Pseudonyms:
         if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
             return None
 
-        def written(digits: list[int]) -> str | None:
-            n = digits[0] * 300 + digits[1] + FIRST_DAY
-            if n > LAST_DAY:
-                return None
-            d = date.fromordinal(n)
-            if year_first:
-                return f"{d.year}{text[4]}{d.month:02d}{text[4]}{d.day:02d}"
-            if "/" in text and not month_first and d.day <= 12:  # would be read month first
-                return None
-            parts = (d.month, d.day) if month_first else (d.day, d.month)
-            sep = "/" if "/" in text else "."
-            return f"{parts[0]:02d}{sep}{parts[1]:02d}{sep}{d.year}"
-
-        new = permute.within(divmod(day.toordinal() - FIRST_DAY, 300), [244, 300], lambda x: written(x) is not None, self.back)
-        return written(new)
+        late = lambda digits: date.fromordinal(digits[0] * 300 + digits[1] + FIRST_DAY).day > 12
+        old = divmod(day.toordinal() - FIRST_DAY, 300)
+        allowed = lambda x: x[0] * 300 + x[1] <= LAST_DAY - FIRST_DAY and late(x) == late(old)
+        new = permute.within(old, [244, 300], allowed, self.back)
+        d = date.fromordinal(new[0] * 300 + new[1] + FIRST_DAY)
+        if year_first:
+            return f"{d.year}{text[4]}{d.month:02d}{text[4]}{d.day:02d}"
+        sep = "/" if "/" in text else "."
+        parts = (d.month, d.day) if month_first else (d.day, d.month)
+        return f"{parts[0]:02d}{sep}{parts[1]:02d}{sep}{d.year}"
 
     def _ip(self, text: str, permute: Permutation) -> str | None:
         """Any address but those that every machine shares (0 and 127)."""
@@ -246,24 +251,16 @@ class Pseudonyms:
         old = [int(c) for c in text if c.isdigit()]
         return _refill(text, permute.within(old, [10] * 9, allowed, self.back)) if allowed(old) else None
 
-    def _card(self, text: str, permute: Permutation, rests: Sequence[str] = ()) -> str | None:
-        """The first digit, which names the kind of card, stays; the check digit follows the rest.
-
-        With none of ``rests``, which follow the text, does the pseudonym make a card, so it is read back alike.
-        """
-        numbers = lambda x: [int(c) for c in x if c.isdigit()]
+    def _card(self, text: str, permute: Permutation) -> str | None:
+        """The first digit, which names the kind of card, stays; the check digit follows the rest."""
+        old = [int(c) for c in text if c.isdigit()]
         valid = lambda x: 13 <= len(x) <= 19 and luhn_digit(x[:-1]) == x[-1] and len(set(x)) > 1
-        old, after = numbers(text), [numbers(rest) for rest in rests]
         if not valid(old):
             return None
+        written = lambda digits: [old[0], *digits, luhn_digit([old[0], *digits])]
+        return _refill(text, written(permute.within(old[1:-1], [10] * (len(old) - 2), lambda x: valid(written(x)), self.back)))
 
-        def written(digits: list[int]) -> list[int]:
-            return [old[0], *digits, luhn_digit([old[0], *digits])]
-
-        alone = lambda digits: valid(written(digits)) and not any(valid(written(digits) + rest) for rest in after)
-        return _refill(text, written(permute.within(old[1:-1], [10] * (len(old) - 2), alone, self.back)))
-
-    def _phone(self, text: str, permute: Permutation, rests: Sequence[str] = ()) -> str | None:
+    def _phone(self, text: str, permute: Permutation) -> str | None:
         """The last ten digits change, however they are grouped; a country code before them stays."""
         old = [int(c) for c in text if c.isdigit()]
         if not 7 <= len(old) <= 15:

@@ -1,6 +1,7 @@
 """Classifiers, pseudonyms, url judgement and vectors on made-up rows."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,22 @@ def test_values_beside_other_numbers_are_replaced_and_can_be_reversed(before, va
             assert pseudonyms.Pseudonyms(b"k%d" % key, back=True).replace(new) == (text, counts)
 
 
+def test_a_value_has_one_pseudonym_however_written_and_whatever_follows():
+    # Made-up dates, a card and an account, each with a valid check.
+    dates = ["1984-03-29", "1984/03/29", "29.03.1984", "29/03/1984", "03/29/1984"]
+    rests = ["", " 123", " 12/25", " 1234", " 99 88", ", 5", " and 7", " 000", " 4539 5787", " x"]
+    for key in range(100):
+        names = pseudonyms.Pseudonyms(b"k%d" % key)
+        days = set()
+        for text in dates:
+            new = re.split("[-./]", names.replace(text)[0])
+            year_first, month_first = len(new[0]) == 4, text.startswith("03/")
+            days.add(tuple(new) if year_first else (new[2], new[0], new[1]) if month_first else (new[2], new[1], new[0]))
+        assert len(days) == 1
+        for value in ("4539 5787 6362 1486", "BE68 5390 0754 7034"):
+            assert len({names.replace(value + rest)[0][: len(value)] for rest in rests}) == 1
+
+
 def test_tables_of_small_numbers_hold_no_cards():
     rng = random.Random(8)
     rows = [" ".join(str(rng.randrange(10, 100)) for _ in range(40)) for _ in range(200)]
