@@ -17,6 +17,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Most rows of a narrow table that are sent to every task, some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def beside_texts(narrow: DataFrame) -> DataFrame:
+    """A saved table of keys for a join with whole texts: sent to them while it is small, so the texts stay where they are."""
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+
+
 def row_key(id_: Column, text: Column) -> Column:
     """What tells rows apart when different texts share an id; ordered by id, null ids last."""
     return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), F.xxhash64(text.cast("string")).alias("digest"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import row_key, saved
+from sensorlake.llm.components import beside_texts, row_key, saved
 from sensorlake.llm.words import ALPHANUMERIC, gram_hashes, mix, owners, text_slices, word_hashes
 
 WINDOW_WORDS = 10
@@ -186,6 +186,6 @@ def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
                          window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text has no benchmark window, whatever other texts share their id."""
     keyed = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
-    hit = benchmark_hits(keyed, items, "key", "text", window_words=window_words).where("n_hit > 0").select("id").distinct()
+    hit = saved(benchmark_hits(keyed, items, "key", "text", window_words=window_words).where("n_hit > 0").select("id").distinct())
     same = row_key(F.col(f"d.{id_col}"), F.col(f"d.{text_col}")) == F.col("h.id")
-    return docs.alias("d").join(hit.alias("h"), same, "left_anti")
+    return docs.alias("d").join(beside_texts(hit).alias("h"), same, "left_anti")

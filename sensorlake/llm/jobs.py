@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +34,24 @@ URL_RULES = (
     ("block", "net/fr/"),
 )
 
+#: The key of the pseudonyms; a real run sets its own secret here.
+PSEUDONYM_KEY_SETTING, EXAMPLE_KEY = "spark.sensorlake.pseudonymKey", "example key, not a secret"
+
 #: Weights of the sources in code-point order, share of all words to take, most repeats of a source.
 MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS = (3, 1, 2), 1.5, 2
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of the session; without one a key that anyone can read, with a warning."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_KEY)
+    if key == EXAMPLE_KEY:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set: anyone can reverse pseudonyms made with the example key", stacklevel=2)
+    return key
+
+
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
-#: The key of the pseudonyms; a real run sets its own secret here.
-PSEUDONYM_KEY_SETTING, EXAMPLE_KEY = "spark.sensorlake.pseudonymKey", "example key, not a secret"
-
 
 def _split(column: str, parts: int, held_out: int) -> Column:
     """Whether a row is held out of learning: one of ``parts`` equal parts by its id."""
@@ -105,7 +115,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with pseudonyms for personal data, and how many values of each kind were replaced."""
     docs = _table(spark, tables, "documents")
-    return pseudonyms.pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_KEY), count_col="replaced")
+    return pseudonyms.pseudonymize(docs, pseudonym_key(spark), count_col="replaced")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

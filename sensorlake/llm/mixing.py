@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sensorlake.llm.components import saved
+from sensorlake.llm.components import beside_texts, saved
 
 LEVELS, LEVEL_BITS = 3, 12
 
@@ -121,5 +121,5 @@ def mixed(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: st
     """
     columns = [c for c in docs.columns if c != "repeat"]
     whole = docs.select(F.struct(*columns).alias("row"), F.col(source_col).alias("source"), draw(id_col, text_col).alias("draw"))
-    taken = times_taken(whole, plan).where("times > 0")
+    taken = times_taken(whole, beside_texts(plan)).where("times > 0")
     return taken.select("row.*", F.explode(F.sequence(F.lit(1), "times")).alias("repeat"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import least_ids, row_key, saved
+from sensorlake.llm.components import beside_texts, least_ids, row_key, saved
 from sensorlake.llm.runs import grouped_in_parts, whole_runs
 
 SHINGLE_WORDS = 4
@@ -213,6 +213,6 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     dropped = found.where("id != component_id").select("id").distinct()
     repeated = saved(found.where("id = component_id").groupBy("id").count().where("count > 1").select("id"))
     same = row_key(F.col(f"d.{id_col}"), F.col(f"d.{text_col}")) == F.col("gone.id")
-    rest = docs.alias("d").join(saved(dropped.union(repeated)).alias("gone"), same, "left_anti")
-    again = docs.alias("d").join(repeated.alias("gone"), same, "left_semi").dropDuplicates([id_col, text_col])
+    rest = docs.alias("d").join(beside_texts(saved(dropped.union(repeated))).alias("gone"), same, "left_anti")
+    again = docs.alias("d").join(beside_texts(repeated).alias("gone"), same, "left_semi").dropDuplicates([id_col, text_col])
     return rest.unionByName(again)
