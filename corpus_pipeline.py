@@ -36,8 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with pseudonyms for personal data; the length follows the new text."""
-    key = spark.conf.get(jobs.PSEUDONYM_KEY_SETTING, jobs.EXAMPLE_KEY)
-    named = pseudonyms.pseudonymize(docs, key)
+    named = pseudonyms.pseudonymize(docs, jobs.pseudonym_key(spark))
     return named.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else named
 
 
