@@ -92,6 +92,11 @@ JOBS = {
     "colocated_sensor_bias": field_reports.colocated_sensor_bias,
     "irrigation_dry_spells": field_reports.irrigation_dry_spells,
     "seasonal_temperature_anomalies": field_reports.seasonal_temperature_anomalies,
+    "hourly_location_series": field_reports.hourly_location_series,
+    "soil_moisture_forecast": field_reports.soil_moisture_forecast,
+    "landing_field_inventory": landing.landing_field_inventory,
+    "reading_table_backfill": readings.reading_table_backfill,
+    "warehouse_reconciliation": readings.warehouse_reconciliation,
     "crop_yield_forecast": simulate.crop_yield_forecast,
     "yield_drivers_by_crop": simulate.yield_drivers_by_crop,
     "bronze_quality_profiles": profiles.bronze_quality_profiles,

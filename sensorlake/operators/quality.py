@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import arrival_time_from_name, parse_time
+from sensorlake.operators.gold import record_count
 
 
 def null_percentages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def layer_row_counts(spark: SparkSession, layers: list[tuple[str, DataFrame]]) -
     """One row per layer in order: its row count and the change from the layer before."""
     rows = None
     for i, (name, df) in enumerate(layers, start=1):
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        part = record_count(df).select(
             F.lit(name).alias("layer"), F.lit(i).alias("position"), "row_count")
         rows = part if rows is None else rows.unionByName(part)
     w = Window.orderBy("position")

@@ -49,6 +49,30 @@ def newest_reading(df: DataFrame, keys: list[str], time_col: str, order: list[st
     return one_row_per_key(aged, keys, ["_age", *order]).drop("_age")
 
 
+def newest_load_per_key(readings: DataFrame, keys: list[str] = READING_KEY) -> DataFrame:
+    """One row per key: that with the newest ingestion date, of several the smallest by its values."""
+    aged = readings.withColumn("_age", -F.datediff("ingestion_date", F.lit("1970-01-01").cast("date")))
+    return one_row_per_key(aged, keys, ["_age", *KEY_TIEBREAK]).drop("_age")
+
+
+def differences(expected: DataFrame, actual: DataFrame, keys: list[str] = READING_KEY, values: list[str] = KEY_TIEBREAK) -> DataFrame:
+    """Keys on which two tables disagree: ``missing`` from ``actual``, ``unexpected`` in it, or ``changed`` there.
+
+    Both tables have one row per key.  ``changed_columns`` names the values that differ, sorted, and is empty
+    for other statuses.  NULL equals only NULL and NaN only NaN.
+    """
+    sides = [df.select(*keys, F.struct(*values).alias(name)) for name, df in (("expected", expected), ("actual", actual))]
+    # Stacking both sides and grouping by key matches NULL keys too.
+    rows = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("expected").alias("expected"), F.max("actual").alias("actual"))
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(f"expected.{c}").eqNullSafe(F.col(f"actual.{c}")), F.lit(c)) for c in sorted(values))))
+    status = F.when(F.col("actual").isNull(), "missing").when(F.col("expected").isNull(), "unexpected").otherwise("changed")
+    return rows.select(
+        *keys, status.alias("status"), F.when(status == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    ).where((F.col("status") != "changed") | (F.size("changed_columns") > 0))
+
+
 def sensor_readings(silver: DataFrame, ingestion_date: dt.date | str) -> DataFrame:
     """Build the reading table from silver, stamped with the ingestion date.
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.moisture import dry_spells
+from sensorlake.operators.moisture_forecast import moisture_forecast
 from sensorlake.operators.placement import location_periods, neighbour_bias
 from sensorlake.operators.seasonal import daily_cycle_anomalies
+from sensorlake.operators.series import hourly_series
 from sensorlake.plans import sql_fragments as Q
-from sensorlake.plans.silver import DAILY_METRICS_SQL, clean_rows, daily_metrics, silver_to_sensor_readings
+from sensorlake.plans.silver import DAILY_METRICS_SQL, RUN_DATE, clean_rows, daily_metrics, silver_to_sensor_readings
+
+SERIES_MEASURES = ["temperature", "humidity", "soil_moisture"]
 
 
 def sensor_location_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,8 +37,31 @@ def seasonal_temperature_anomalies(spark: SparkSession, tables: str) -> DataFram
     return daily_cycle_anomalies(clean_rows(spark, tables))
 
 
+def hourly_location_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly temperature, humidity and soil moisture per location, gaps of up to six hours filled."""
+    return hourly_series(clean_rows(spark, tables), SERIES_MEASURES)
+
+
+def soil_moisture_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Each location's soil moisture in the week after the run date, and the days that need water."""
+    return moisture_forecast(daily_metrics(spark, tables), dt.date.fromisoformat(RUN_DATE))
+
+
 # Reference SQL (DuckDB) of the reports.
 
+_KNOWN_HOURS = " UNION ALL ".join(
+    f"""SELECT location, '{m}' AS measure, date_trunc('hour', event_time) AS hour, avg({m}) AS value, count({m}) AS readings
+  FROM clean WHERE location IS NOT NULL AND {m} IS NOT NULL GROUP BY ALL""" for m in SERIES_MEASURES)
+
+HOURLY_LOCATION_SERIES_SQL = f"""WITH {Q.CLEAN_CTE},
+known AS ({_KNOWN_HOURS}),
+spaced AS (SELECT *, date_diff('hour', hour, lead(hour) OVER s) AS gap, lead(value) OVER s AS next_value
+           FROM known WINDOW s AS (PARTITION BY location, measure ORDER BY hour)),
+steps AS (SELECT *, unnest(range(CASE WHEN gap <= 6 THEN gap ELSE 1 END)) AS step FROM spaced)
+SELECT location, measure, hour + step * INTERVAL 1 HOUR AS hour_start,
+       CASE WHEN step = 0 THEN value ELSE value + (next_value - value) * step / gap END AS value,
+       CASE WHEN step = 0 THEN readings ELSE 0 END AS readings FROM steps"""
+
 SENSOR_LOCATION_HISTORY_SQL = f"""WITH {Q.READINGS_CTE},
 marked AS (SELECT *, lag(location) OVER s IS DISTINCT FROM location AS begins FROM incoming
            WHERE location IS NOT NULL WINDOW s AS (PARTITION BY sensor_id ORDER BY reading_timestamp)),
