@@ -76,12 +76,13 @@ def is_rejected() -> Column:
     return F.size(CHECKS) > 0
 
 
-def silver_with_source(checked: DataFrame) -> DataFrame:
-    """Clean rows with their ``source``: passed every check, exact copies collapsed.
+def silver_rows(checked: DataFrame) -> DataFrame:
+    """The silver layer: rows that passed every check, exact copies collapsed, also those of a row in both raw tables."""
+    return checked.where(~is_rejected()).select(*CANONICAL_COLUMNS).distinct()
 
-    Copies are collapsed within each source table, so the clean rows of both
-    tables add up to the silver row count.
-    """
+
+def silver_with_source(checked: DataFrame) -> DataFrame:
+    """Clean rows of each raw table with their ``source``, copies collapsed within it, for reports on one table."""
     return checked.where(~is_rejected()).select(*CANONICAL_COLUMNS, "source").distinct()
 
 
@@ -92,8 +93,7 @@ def silver_readings(bronze: DataFrame | None, field: DataFrame | None) -> tuple[
     columns, ``source`` and ``failed_checks`` of every failing row, copies kept.
     """
     checked = validated(bronze, field)
-    clean = silver_with_source(checked).drop("source")
-    return clean, rejected_rows(checked)
+    return silver_rows(checked), rejected_rows(checked)
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:

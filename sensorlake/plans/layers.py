@@ -26,7 +26,7 @@ def _layer_sql() -> str:
 
     return f"""WITH {Q.READINGS_CTE},
 c AS (SELECT 'raw' AS layer, 1 AS position, (SELECT count(*) FROM sensor_pings) + (SELECT count(*) FROM field_pings) AS row_count
-      UNION ALL SELECT 'silver', 2, (SELECT count(*) FROM clean)
+      UNION ALL SELECT 'silver', 2, (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (source) FROM clean))
       UNION ALL SELECT 'gold', 3, (SELECT count(*) FROM incoming))
 SELECT layer, position, row_count, row_count - lag(row_count) OVER (ORDER BY position) AS change FROM c"""
 

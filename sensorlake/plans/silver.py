@@ -70,7 +70,7 @@ def raw_to_silver(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The clean silver rows of both raw tables, computed lazily (no store)."""
-    return clean_with_source(spark, tables).drop("source")
+    return S.silver_rows(checked(spark, tables))
 
 
 def silver_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -216,7 +216,7 @@ _BRONZE_MEASURES = "temperature, humidity, rainfall, ph, ec, solar_radiation, wi
 STANDARDIZE_BOTH_SHAPES_SQL = f"""WITH {Q.STANDARDIZED_CTE}
 SELECT {Q.CANONICAL_SQL}, source FROM std"""
 
-RAW_TO_SILVER_SQL = f"WITH {Q.CLEAN_CTE} SELECT {Q.CANONICAL_SQL} FROM clean"
+RAW_TO_SILVER_SQL = f"WITH {Q.CLEAN_CTE} SELECT DISTINCT {Q.CANONICAL_SQL} FROM clean"
 
 SILVER_REJECTS_SQL = f"""WITH {Q.CHECKED_CTE}
 SELECT {Q.CANONICAL_SQL}, source, failed_checks FROM checked WHERE len(failed_checks) > 0"""
@@ -355,14 +355,15 @@ def build_silver(spark: SparkSession, bronze_path: str, field_path: str, silver_
     removed copies.
     """
     use_utc(spark)
-    # Validated once, feeding both the silver and the quarantine writes; staged rows are counted from file metadata.
-    with staged(S.validated(spark.read.parquet(bronze_path), spark.read.parquet(field_path)), "validated") as checked:
-        raw = checked.count()
-        with staged(S.silver_with_source(checked).drop("source"), "silver") as clean:
-            save_silver(clean, silver_path)
-            silver = clean.count()
-        S.rejected_rows(checked).write.mode("overwrite").parquet(quarantine_path)
-    rejected = spark.read.parquet(quarantine_path).count()
+    tables = [spark.read.parquet(p) for p in (bronze_path, field_path)]
+    # Validated once for each store: reading the raw tables twice costs less than keeping all validated rows.
+    checked = S.validated(*tables)
+    # Staged and stored rows are counted from file metadata.
+    with staged(S.silver_rows(checked), "silver") as clean:
+        save_silver(clean, silver_path)
+        silver = clean.count()
+    S.rejected_rows(checked).write.mode("overwrite").parquet(quarantine_path)
+    raw, rejected = sum(t.count() for t in tables), spark.read.parquet(quarantine_path).count()
     return SilverReport({"raw": raw, "silver": silver, "rejected": rejected,
                          "removed_copies": raw - silver - rejected})
 

@@ -129,3 +129,10 @@ def test_silver_accounts_for_every_row(spark):
     assert {r.location for r in got} == {None, "Plot_A"}
     assert any(r.temperature is None for r in got)
     assert clean.distinct().count() == clean.count()
+
+
+def test_a_row_in_both_raw_tables_is_one_silver_row(spark):
+    bronze = spark.createDataFrame([ping(Temperature=20.0, Humidity=50.0)] * 2, PING_SCHEMA).withColumn("source_file", F.lit("f.json"))
+    field = spark.createDataFrame([("S1", "2026-05-07T14:10:08Z", 20.0, 50.0, None, None)], FIELD_SCHEMA)
+    clean, rejected = silver_readings(bronze, field)
+    assert (clean.count(), rejected.count()) == (1, 0)
