@@ -153,3 +153,19 @@ def test_a_landing_path_without_scheme_is_on_the_default_file_system(spark, tmp)
         assert qualified(spark, "/data/in") == "viewfs://landing/data/in"
     finally:
         conf.set("fs.defaultFS", old)
+
+
+def test_a_landing_file_is_whole_however_its_lines_are_batched(spark, tmp):
+    from sensorlake.sources.landing_writer import write_landing_batches
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 2)
+    try:
+        lines = spark.createDataFrame([(f"{i % 3}.json", i, str(-i)) for i in range(21)], "file_name string, batch_pos int, line string")
+        assert sorted(map(tuple, write_landing_batches(lines, tmp).collect())) == [(f"{i}.json", 7) for i in range(3)]
+    finally:
+        spark.conf.set(key, before)
+    for i in range(3):
+        with open(os.path.join(tmp, f"{i}.json")) as file:
+            assert file.read().split() == [str(-k) for k in range(i, 21, 3)]
