@@ -17,13 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.isolation_forest import IsolationForest, grow
-from sensorlake.llm.samples import bounded_sample
+from sensorlake.llm.components import saved
+from sensorlake.llm.isolation_forest import TREE_ROWS, TREES, IsolationForest, grow
 from sensorlake.llm.words import SPACED, text_slices
 
-#: Most labelled texts that are learned from.
-FIT_ROWS = 20_000
-
 #: Fixed limits: least number of words, greatest percentage of words in repeated groups of three.
 MIN_WORDS, MAX_REPEATED = 50, 50
 
@@ -98,41 +95,81 @@ def fails_limits(counts: np.ndarray) -> np.ndarray:
     return (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED * counts[:, 0])
 
 
-def _limit(anomaly: np.ndarray, good: np.ndarray) -> float:
-    """The limit that misjudges the fewest texts."""
-    order = np.argsort(anomaly, kind="stable")
-    anomaly, good = anomaly[order], good[order]
-    right = np.cumsum(np.where(good, 1, -1))
-    last = np.flatnonzero(np.append(anomaly[1:] > anomaly[:-1], True))  # equal texts pass or fail together
-    best = last[right[last].argmax()]
-    return float(anomaly[best : best + 2].mean())
-
-
-def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", max_rows: int = FIT_ROWS) -> RuleModel:
-    """Learn from texts labelled 1 (good) or 0; other rows are left out, as are texts that fail the fixed limits.
+def _limit(judged: DataFrame) -> float:
+    """The limit that misjudges the fewest texts, of ``judged(anomaly, net)``; ``net`` is the number of good texts less that of bad ones.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of the text, and only their
-    statistics leave the executors.  Without a good text every text passes; without a bad one
-    those do that are no more unusual than the good ones.
+    Each task sums up its own range of anomalies, and only one row a range is gathered.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    rows, _, _ = bounded_sample(rows, max_rows)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("anomaly", pa.float64()), ("net", pa.int64())]))
+        if table.num_rows:
+            anomaly, right = table["anomaly"].to_numpy(), np.cumsum(table["net"].to_numpy())
+            best = right.argmax()
+            after = anomaly[best + 1] if best + 1 < len(anomaly) else None
+            yield pa.RecordBatch.from_pylist(
+                [{"first": anomaly[0], "total": right[-1], "most": right[best], "at": anomaly[best], "after": after}],
+                pa.schema([("first", pa.float64()), ("total", pa.int64()), ("most", pa.int64()), ("at", pa.float64()), ("after", pa.float64())]))
+
+    judged = judged.groupBy("anomaly").agg(F.sum("net").alias("net"))  # equal texts pass or fail together
+    ordered = judged.repartitionByRange("anomaly").sortWithinPartitions("anomaly")
+    ranges = sorted(ordered.mapInArrow(summed, "first double, total long, most long, at double, after double").collect())
+    before = np.cumsum([0] + [r.total for r in ranges[:-1]])
+    i = int(np.argmax(before + [r.most for r in ranges]))
+    best = ranges[i]
+    after = best.after if best.after is not None else ranges[i + 1].first if i + 1 < len(ranges) else best.at
+    return (best.at + after) / 2
+
+
+def text_statistics(texts: DataFrame, beside: str, text_col: str = "text") -> DataFrame:
+    """``STATISTICS`` of the texts within the fixed limits, each with its row's value of column ``beside``."""
+    kind = texts.schema[beside].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, statistics = rule_counts(batch.column(0))
+            counts, statistics = rule_counts(batch.column(1))
             passed = ~fails_limits(counts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).filter(pa.array(passed)), *map(pa.array, statistics[passed].T)], ["label", *STATISTICS])
+                [batch.column(0).filter(pa.array(passed)), *map(pa.array, statistics[passed].T)], [beside, *STATISTICS])
+
+    rows = texts.select(beside, F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(measure, f"`{beside}` {kind}, " + ", ".join(f"{s} double" for s in STATISTICS))
+
+
+def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> RuleModel:
+    """Learn from texts labelled 1 (good) or 0; other rows are left out, as are texts that fail the fixed limits."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    return fit_statistics(text_statistics(rows, "label"))
 
-    table = rows.mapInArrow(measure, "label int, " + ", ".join(f"{s} double" for s in STATISTICS)).toArrow()
-    x = np.column_stack([c.to_numpy() for c in table.columns])
-    x = x[np.lexsort(x.T)]  # the same rows in any order give the same model
-    good, x = x[:, 0] == 1, x[:, 1:]
-    if not good.any():
+
+def fit_statistics(measured: DataFrame) -> RuleModel:
+    """Learn from ``measured(label, *STATISTICS)``, one row per text labelled 1 (good) or 0.
+
+    The limit is set by every text.  The trees' rows, a few for each tree as isolation forests
+    have it, are drawn evenly from all of them.  Without a good text every text passes; without a bad one
+    those do that are no more unusual than the good ones.
+    """
+    measured = saved(measured.groupBy("label", *STATISTICS).agg(F.count("*").alias("n")))
+    total, good = measured.agg(F.sum("n"), F.sum(F.col("n") * F.col("label"))).first()
+    if not good:
         return RuleModel(None, 0.0)
-    forest = grow(x)
-    return RuleModel(forest, _limit(forest.anomaly(x), good))
+    # Equal rows are drawn as often as their number asks for, and a hash decides about what is left of it.
+    due = F.col("n") * min(1.0, TREES * TREE_ROWS / total)
+    places = 1 << 30
+    more = F.pmod(F.xxhash64("label", *STATISTICS), F.lit(places)) < (due - F.floor(due)) * places
+    drawn = measured.withColumn("times", F.floor(due) + more.cast("int")).where("times > 0").select("times", "label", *STATISTICS).toArrow()
+    x = np.column_stack([c.to_numpy() for c in drawn.columns[1:]]).repeat(drawn["times"].to_numpy(), axis=0)
+    forest = grow(x[np.lexsort(x.T)][:, 1:])  # the same rows in any order give the same model
+
+    shared = measured.sparkSession.sparkContext.broadcast(forest)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anomaly = shared.value.anomaly(np.column_stack([c.to_numpy() for c in batch.columns[1:]]))
+            yield pa.RecordBatch.from_arrays([pa.array(anomaly), batch.column(0)], ["anomaly", "net"])
+
+    net = F.when(F.col("label") == 1, F.col("n")).otherwise(-F.col("n")).alias("net")
+    return RuleModel(forest, _limit(measured.select(net, *STATISTICS).mapInArrow(judged, "anomaly double, net long")))
 
 
 def judge(docs: DataFrame, model: RuleModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -167,6 +167,20 @@ def test_unusual_texts_are_told_from_usual_ones_and_the_limit_follows_labels(spa
     assert everything.where("kept").count() == 900
 
 
+def test_every_labelled_text_counts_for_the_limit(spark):
+    # Statistics made up for the test: good texts on the left, and more of them than the trees hold rows.
+    shown = spark.range(80_000).selectExpr(
+        "cast(id % 4 > 0 as int) label", "if(id % 4 > 0, 4, 12) + (id * 7919 % 1000) / 500 word_length", "0d symbols", "(id * 31 % 100) / 1000 repeated")
+    model = quality_rules.fit_statistics(shown)
+    rows = shown.toPandas()
+    anomaly = model.anomaly(rows[["word_length", "symbols", "repeated"]].to_numpy())
+    order = np.argsort(anomaly, kind="stable")
+    anomaly, right = anomaly[order], np.cumsum(np.where(rows["label"].to_numpy()[order] == 1, 1, -1))
+    last = np.flatnonzero(np.append(anomaly[1:] > anomaly[:-1], True))
+    best = last[right[last].argmax()]
+    assert model.limit == pytest.approx(anomaly[best : best + 2].mean(), abs=1e-12)
+
+
 def test_forest_paths_match_a_walk_down_each_tree():
     rng = np.random.default_rng(1)
     x = np.vstack([rng.normal(size=(300, 3)), [[9, 9, 9]], np.zeros((5, 3))])
