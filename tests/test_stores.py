@@ -61,6 +61,22 @@ def test_jsonl_export_bounds_files_and_keeps_nulls(spark, tmp):
     assert all(math.isnan(r.NDVI) for r in back)
 
 
+def test_jsonl_export_replaces_earlier_output_only_when_complete(spark, tmp):
+    path = os.path.join(tmp, "jsonl")
+    failing = F.when(F.col("id") == 990, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id").cast("string"))
+    export_jsonl(spark.range(1000), path, 7)
+    before = sorted(os.listdir(path))
+    assert len(before) > 1000 / 7 and not [name for name in before if name.endswith(".crc") and "part-" in name]
+    with pytest.raises(Exception, match="made to fail"):
+        export_jsonl(spark.range(1000).select(failing.alias("id")), path, 7)
+    assert sorted(os.listdir(path)) == before and os.listdir(tmp) == ["jsonl"]
+    assert sorted(r.id for r in read_jsonl(spark, path, spark.range(1).schema).collect()) == list(range(1000))
+    export_jsonl(spark.range(3), path, 7)
+    assert sorted(r.id for r in read_jsonl(spark, path, spark.range(1).schema).collect()) == [0, 1, 2]
+    export_jsonl(spark.range(0), path, 7)
+    assert read_jsonl(spark, path, spark.range(1).schema).collect() == []
+
+
 def test_partition_overwrite_replaces_only_incoming_days(spark, tmp):
     path = os.path.join(tmp, "by_day")
     first = spark.createDataFrame([("a", 1.0, "20260501"), ("b", 2.0, "20260502"), ("c", 3.0, None)],
