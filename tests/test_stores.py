@@ -77,6 +77,18 @@ def test_jsonl_export_replaces_earlier_output_only_when_complete(spark, tmp):
     assert read_jsonl(spark, path, spark.range(1).schema).collect() == []
 
 
+def test_many_small_jsonl_files_are_read_whole_by_few_tasks(spark, tmp):
+    path, rows = os.path.join(tmp, "jsonl"), [("a", 1.5), ("a", 1.5), (None, 2.0), ("", None), (None, None)] * 200
+    df = spark.createDataFrame(rows, "id string, v double")
+    files = export_jsonl(df, path, 1)
+    assert files == len(glob.glob(os.path.join(path, "*.json"))) == 1000
+    back = read_jsonl(spark, path, df.schema, files)
+    assert back.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    assert read_jsonl(spark, path, df.schema).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert export_jsonl(df.limit(0), path, 1) == 0 and read_jsonl(spark, path, df.schema, 0).collect() == []
+
+
 def test_partition_overwrite_replaces_only_incoming_days(spark, tmp):
     path = os.path.join(tmp, "by_day")
     first = spark.createDataFrame([("a", 1.0, "20260501"), ("b", 2.0, "20260502"), ("c", 3.0, None)],
