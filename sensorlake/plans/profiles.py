@@ -26,7 +26,7 @@ def add_to_profiles(spark: SparkSession, rows: DataFrame, store: str) -> None:
         days = new.select(F.col(DAY).alias("touched")).distinct()
         stored = read_store(spark, store, STORE_SCHEMA)
         same = stored.join(F.broadcast(days), F.col(DAY).eqNullSafe(F.col("touched")), "left_semi")  # a row per day
-        rewrite_partitions(spark, store, merged_profiles(same.unionByName(new), DAY), DAY)
+        rewrite_partitions(store, merged_profiles(same.unionByName(new), DAY), DAY)
 
 
 def profiles_between(spark: SparkSession, store: str, first: str | None = None, last: str | None = None) -> DataFrame:

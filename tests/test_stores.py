@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sensorlake.plans.exports import (
 from sensorlake.plans.readings import load_readings, read_readings, save_readings
 from sensorlake.schemas import SENSOR_READINGS_SCHEMA
 from sensorlake.sources.exports import export_csv, export_jsonl, read_csv, read_jsonl
-from sensorlake.sources.stores import read_store, write_partitions
+from sensorlake.sources.stores import read_store, rewrite_partitions, write_partitions
 from sensorlake.sources.warehouse import warehouse_append
 
 EXPORT_SCHEMA = "sensor_id string, Temperature double, Humidity double, Rainfall double"
@@ -104,6 +105,26 @@ def test_partition_overwrite_replaces_only_incoming_days(spark, tmp):
     assert read_store(spark, path, schema).schema["date_key"].dataType.simpleString() == "string"
 
 
+def test_partitions_are_rewritten_from_their_own_rows_in_one_write(spark, tmp, monkeypatch):
+    path, schema = os.path.join(tmp, "by_day"), "id string, v double, day date"
+    one, two = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
+    rows = [("a", 1.0, one), ("a", 1.0, one), (None, None, one), ("b", 2.0, two), ("c", 3.0, None)]
+    write_partitions(spark.createDataFrame(rows, schema), path, "day")
+    untouched = os.listdir(os.path.join(path, f"day={two}"))
+    stored = read_store(spark, path, schema)
+    failing = F.when(F.col("id") == "c", F.raise_error(F.lit("made to fail"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        rewrite_partitions(path, stored.withColumn("id", failing), "day")
+    assert sorted(map(tuple, read_store(spark, path, schema).collect()), key=repr) == sorted(rows, key=repr)
+
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *args, **kw: writes.append(to) or write(self, to, *args, **kw))
+    rewrite_partitions(path, stored.where(F.col("day").isNull() | (F.col("day") == one)).withColumn("v", F.col("v") + 1), "day")
+    got = sorted(map(tuple, read_store(spark, path, schema).collect()), key=repr)
+    assert got == sorted([("a", 2.0, one), ("a", 2.0, one), (None, None, one), ("b", 2.0, two), ("c", 4.0, None)], key=repr)
+    assert os.listdir(os.path.join(path, f"day={two}")) == untouched and writes == [path]
+
+
 def _reading(sid, ts, temp, loc="P", day=dt.date(2026, 6, 1)):
     return (sid, ts, temp, 50.0, 40.0, loc, day)
 
