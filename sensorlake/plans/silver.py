@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import silver as S
@@ -23,7 +23,7 @@ from sensorlake.operators.trends import (
 from sensorlake.operators.windows import sensor_window_agg, sliding_summary
 from sensorlake.plans.inputs import bronze, field_readings
 from sensorlake.session import scratch_path, table_path, use_utc
-from sensorlake.sources.stores import staged, write_partitions
+from sensorlake.sources.stores import dealt_by, write_partitions
 from sensorlake.schemas import CANONICAL_COLUMNS, CANONICAL_MEASURES, CANONICAL_SCHEMA
 from sensorlake.plans import sql_fragments as Q
 
@@ -185,19 +185,20 @@ def forward_fill_measures(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
-def save_silver(clean: DataFrame, path: str, fmt: str = "parquet") -> None:
+def save_silver(clean: DataFrame, path: str, fmt: str = "parquet", written: Observation | None = None) -> None:
     """Store silver rows partitioned by UTC reading day, replacing the days written.
 
     ``fmt`` is ``parquet`` (default) or ``csv`` (with a header, NULL as an
-    empty field) for consumers that take text files.
+    empty field) for consumers that take text files.  ``written`` observes
+    the number of ``rows`` written.
     """
     from sensorlake.sources.exports import CSV_WRITE_OPTIONS
 
     rows = clean.withColumn("reading_day", F.to_date("event_time"))
     if fmt == "parquet":
-        write_partitions(rows, path, "reading_day")
+        write_partitions(rows, path, "reading_day", written)
     elif fmt == "csv":
-        (rows.hint("rebalance", "reading_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (dealt_by(rows, "reading_day", written).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**CSV_WRITE_OPTIONS).partitionBy("reading_day").csv(path))
     else:
         raise ValueError(f"unknown silver format {fmt!r}")
@@ -358,12 +359,13 @@ def build_silver(spark: SparkSession, bronze_path: str, field_path: str, silver_
     tables = [spark.read.parquet(p) for p in (bronze_path, field_path)]
     # Validated once for each store: reading the raw tables twice costs less than keeping all validated rows.
     checked = S.validated(*tables)
-    # Staged and stored rows are counted from file metadata.
-    with staged(S.silver_rows(checked), "silver") as clean:
-        save_silver(clean, silver_path)
-        silver = clean.count()
-    S.rejected_rows(checked).write.mode("overwrite").parquet(quarantine_path)
-    raw, rejected = sum(t.count() for t in tables), spark.read.parquet(quarantine_path).count()
+    # Rows are counted as they pass, so that nothing is read again for the report.
+    received, stored = Observation("received"), Observation("silver")
+    save_silver(S.silver_rows(checked), silver_path, written=stored)
+    counted = checked.observe(received, F.count(F.lit(1)).alias("rows"))
+    S.rejected_rows(counted).write.mode("overwrite").parquet(quarantine_path)
+    raw, silver = (int(seen.get.get("rows", 0)) for seen in (received, stored))
+    rejected = spark.read.parquet(quarantine_path).count()
     return SilverReport({"raw": raw, "silver": silver, "rejected": rejected,
                          "removed_copies": raw - silver - rejected})
 

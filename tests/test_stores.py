@@ -27,6 +27,14 @@ from sensorlake.sources.warehouse import warehouse_append
 EXPORT_SCHEMA = "sensor_id string, Temperature double, Humidity double, Rainfall double"
 
 
+@pytest.fixture()
+def writes(monkeypatch):
+    """The paths of the Parquet writes that a test makes, in order."""
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *args, **kw: paths.append(to) or write(self, to, *args, **kw))
+    return paths
+
+
 def test_csv_round_trip_keeps_awkward_values(spark, tmp):
     rows = [('a,b "quoted"', 1.5, None, float("nan")), ("  leading", -0.25, 2.0, 3.0), ("ünï ✓", None, 1.0, 0.0),
             (None, 1.0, 1.0, 1.0), ("", 2.0, 2.0, 2.0)]
@@ -105,7 +113,7 @@ def test_partition_overwrite_replaces_only_incoming_days(spark, tmp):
     assert read_store(spark, path, schema).schema["date_key"].dataType.simpleString() == "string"
 
 
-def test_partitions_are_rewritten_from_their_own_rows_in_one_write(spark, tmp, monkeypatch):
+def test_partitions_are_rewritten_from_their_own_rows_in_one_write(spark, tmp, writes):
     path, schema = os.path.join(tmp, "by_day"), "id string, v double, day date"
     one, two = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
     rows = [("a", 1.0, one), ("a", 1.0, one), (None, None, one), ("b", 2.0, two), ("c", 3.0, None)]
@@ -117,8 +125,7 @@ def test_partitions_are_rewritten_from_their_own_rows_in_one_write(spark, tmp, m
         rewrite_partitions(path, stored.withColumn("id", failing), "day")
     assert sorted(map(tuple, read_store(spark, path, schema).collect()), key=repr) == sorted(rows, key=repr)
 
-    writes, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *args, **kw: writes.append(to) or write(self, to, *args, **kw))
+    writes.clear()
     rewrite_partitions(path, stored.where(F.col("day").isNull() | (F.col("day") == one)).withColumn("v", F.col("v") + 1), "day")
     got = sorted(map(tuple, read_store(spark, path, schema).collect()), key=repr)
     assert got == sorted([("a", 2.0, one), ("a", 2.0, one), (None, None, one), ("b", 2.0, two), ("c", 4.0, None)], key=repr)
@@ -212,3 +219,24 @@ def test_silver_of_empty_or_wholly_rejected_tables_is_empty(spark, tmp):
         spark.createDataFrame(rows, PING_SCHEMA).write.parquet(f"{tmp}/{name}")
         report = build_silver(spark, f"{tmp}/{name}", f"{tmp}/field", f"{tmp}/{name}_silver", f"{tmp}/{name}_quarantine")
         assert report.counts == {"raw": len(rows), "silver": 0, "rejected": len(rows), "removed_copies": 0}
+
+
+def test_silver_build_writes_each_store_once_and_accounts_for_every_row(spark, tmp, writes):
+    from sensorlake.plans.silver import build_silver, read_silver
+    from sensorlake.schemas import FIELD_SCHEMA, PING_SCHEMA
+
+    nan, time = float("nan"), "2026-05-01 00:00:00"
+    pings = [("a", time, 1.5, *[None] * 8), ("a ", time, 1.5, nan, *[None] * 7), ("a", time, 2.5, *[None] * 8),
+             (None, time, *[None] * 9), ("b", "junk", *[None] * 9), ("b", None, *[None] * 9), ("b", time, 99.0, *[None] * 8)]
+    same_as_ping = {"sensor_id": "a", "timestamp": time, "temperature": 1.5}
+    nameless = {"sensor_id": " ", "timestamp": time}
+    field = [tuple(row.get(c) for c in FIELD_SCHEMA.fieldNames()) for row in (same_as_ping, nameless, nameless)]
+    spark.createDataFrame(pings, PING_SCHEMA).write.parquet(f"{tmp}/pings")
+    spark.createDataFrame(field, FIELD_SCHEMA).write.parquet(f"{tmp}/field")
+    for _ in range(2):  # a second build changes nothing
+        writes.clear()
+        report = build_silver(spark, f"{tmp}/pings", f"{tmp}/field", f"{tmp}/silver", f"{tmp}/quarantine")
+        assert writes == [f"{tmp}/silver", f"{tmp}/quarantine"]
+        assert report.counts == {"raw": 10, "silver": 2, "rejected": 6, "removed_copies": 2}
+        assert sorted((r.sensor_id, r.temperature) for r in read_silver(spark, f"{tmp}/silver").collect()) == [("a", 1.5), ("a", 2.5)]
+        assert spark.read.parquet(f"{tmp}/quarantine").count() == 6
