@@ -157,6 +157,16 @@ def test_keyed_loads_are_idempotent(spark, tmp):
     assert [(m.reading_count, m.max_temperature) for m in metrics] == [(4, 30.0)]
 
 
+def test_keyed_load_reports_new_rows_of_every_day_and_without_a_time(spark, tmp):
+    path = os.path.join(tmp, "readings")
+    times = [dt.datetime(2026, 5, 1, 1), dt.datetime(2026, 5, 2, 1), dt.datetime(2026, 5, 2, 2), None]
+    save_readings(spark.createDataFrame([_reading("s", times[1], 1.0)], SENSOR_READINGS_SCHEMA), path)
+    incoming = spark.createDataFrame([_reading("s", t, 2.0) for t in times] + [_reading(None, None, 2.0)], SENSOR_READINGS_SCHEMA)
+    assert [load_readings(spark, path, rows, "keep").inserted for rows in (incoming.limit(0), incoming, incoming)] == [0, 4, 0]
+    got = sorted(((r.sensor_id, r.reading_timestamp, r.temperature) for r in read_readings(spark, path).collect()), key=repr)
+    assert got == sorted([("s", t, 1.0 if t == times[1] else 2.0) for t in times] + [(None, None, 2.0)], key=repr)
+
+
 def test_compaction_removes_copies_and_is_idempotent(spark, tmp):
     row = ("s", "2026-05-01 00:00:00", *([1.0] * 9), "f.json")
     nan_row = ("s", "junk", *([float("nan")] * 9), "f.json")
